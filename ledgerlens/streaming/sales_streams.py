@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.operators.timeparts import utc_date
+from ledgerlens.operators.ordering import asc
+from ledgerlens.operators.timeparts import utc_date, utc_day_number
+from ledgerlens.operators.windows import running_total
 from ledgerlens.session import work_path
 from ledgerlens.sources import current_state
 from ledgerlens.sources.schemas import INTERNET_SALES
@@ -148,26 +145,29 @@ ARRIVAL_RUNNING_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("running_sales", T.DecimalType(29, 4)),
 ])
-RUNNING_STATE = T.StructType([T.StructField("total", T.StringType())])
-
-
-def _running_by_arrival(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """One customer's rows of a micro-batch, continued from its stored total."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "sales_order_number", "sales_order_line_number"],
-                            kind="stable")
-    total = None
-    if state.exists and state.get[0] is not None:
-        total = Decimal(state.get[0])
-    running = []
-    for amount in rows["sales_amount"]:
-        if amount is not None and not pd.isna(amount):
-            total = amount if total is None else total + amount
-        running.append(total)
-    state.update((None if total is None else str(total),))
-    yield rows[["sales_order_number", "sales_order_line_number", "customer_key",
-                "loaded_at"]].assign(running_sales=running)
+CUSTOMER_TOTAL_SCHEMA = T.StructType([
+    T.StructField("customer_key", T.LongType()),
+    T.StructField("total", T.DecimalType(29, 4)),
+])
+ARRIVAL_ORDER = (asc("loaded_at"), asc("sales_order_number"), asc("sales_order_line_number"))
+
+
+def _continue_totals(rows: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Running sales of one micro-batch, continued from each customer's stored total."""
+    local = running_total(rows, "sales_amount", ARRIVAL_ORDER, ["customer_key"],
+                          buckets=[utc_day_number("loaded_at")], name="local")
+    stored = totals.select(F.struct("customer_key").alias("__ck"), "total")
+    joined = local.withColumn("__ck", F.struct("customer_key")).join(stored, "__ck", "left")
+    running = F.coalesce(F.col("total") + F.col("local"), F.col("total"), F.col("local"))
+    out = joined.select(*LINE_KEY, "customer_key", "loaded_at",
+                        running.cast("decimal(29,4)").alias("running_sales"))
+    added = (rows.groupBy(F.struct("customer_key").alias("__ck"))
+             .agg(F.sum("sales_amount").alias("added")))
+    new_totals = added.join(stored, "__ck", "left").select(
+        F.col("__ck.customer_key").alias("customer_key"),
+        F.coalesce(F.col("total") + F.col("added"), F.col("total"), F.col("added"))
+        .cast("decimal(29,4)").alias("total"))
+    return out, new_totals
 
 
 def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root: str,
@@ -175,21 +175,28 @@ def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root
                                           ) -> DataFrame:
     """Each customer's running sales in arrival order, one output row per input row.
 
-    Per-customer totals live in the checkpointed state store; each
-    micro-batch continues every customer's total from its stored value.
-    Output rows are written per epoch, so a restart emits each row once.
+    Per-customer totals are a changelog written per micro-batch; epoch
+    ``e`` continues each customer from its newest total of an earlier
+    epoch and writes its rows and the customers' new totals to partitions
+    of its own, so a restart emits each row once. Rows are assumed to
+    arrive in ascending (loaded_at, sales_order_number, line).
     """
     sales = read_stream(spark, source, INTERNET_SALES, max_files_per_trigger).select(
         *LINE_KEY, "customer_key", "loaded_at", "sales_amount")
-    out = sales.groupBy("customer_key").applyInPandasWithState(
-        _running_by_arrival, ARRIVAL_RUNNING_SCHEMA, RUNNING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    query = (out.writeStream.outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(epoch_writer(f"{root}/rows"))
-             .trigger(availableNow=True).start())
+    totals_path, rows_path = f"{root}/totals", f"{root}/rows"
+
+    def extend(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_epochs(session, totals_path, CUSTOMER_TOTAL_SCHEMA).where(
+            F.col("epoch") < epoch_id)
+        out, new_totals = _continue_totals(batch, latest_per_key(earlier, ["customer_key"]))
+        epoch_writer(rows_path)(out, epoch_id)
+        epoch_writer(totals_path)(new_totals, epoch_id)
+
+    query = (sales.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(extend).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_epochs(spark, f"{root}/rows", ARRIVAL_RUNNING_SCHEMA).drop("epoch")
+    return read_epochs(spark, rows_path, ARRIVAL_RUNNING_SCHEMA).drop("epoch")
 
 
 def stream_customer_arrival_running_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators.constraints import key_missing, over_length
 from ledgerlens.session import work_path
@@ -111,66 +107,83 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("user_name", T.StringType()),
     T.StructField("first_user_id", T.LongType()),
 ])
-ALERT_STATE = T.StructType([
-    T.StructField("first_id", T.LongType()),
-    T.StructField("other_id", T.LongType()),
-    T.StructField("last_received", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-    T.StructField("last_line", T.LongType()),
+_POSITION = T.StructType([T.StructField("received_at", T.TimestampType()),
+                          T.StructField("batch_id", T.LongType()),
+                          T.StructField("line_no", T.IntegerType())])
+_SEEN = T.StructType([T.StructField("pos", _POSITION), T.StructField("user_id", T.LongType())])
+NAME_STATE_SCHEMA = T.StructType([
+    T.StructField("user_name", T.StringType()),
+    T.StructField("first", _SEEN),
+    T.StructField("second", _SEEN),
+    T.StructField("last_pos", _POSITION),
 ])
 
 
-def _alerts_for_name(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag rows of one name whose name an earlier row of another id used.
+def _name_alerts(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts for one micro-batch and the names' new state.
 
-    State: the name's first id, the first id different from it, and the
-    arrival position of the last row processed (rows at or before it are
-    repeated deliveries and are skipped).
+    ``state`` holds, per name, its earliest row (``first``), its earliest
+    row with an id other than the first's (``second``) and the last arrival
+    position processed; rows at or before that position are repeated
+    deliveries. A new row r is flagged with the earliest earlier row of
+    another id: ``first`` when r's id differs from it, else ``second``.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates(["batch_id", "line_no"]).sort_values(ARRIVAL_ORDER, kind="stable")
-    first_id = other_id = None
-    last = None
-    if state.exists:
-        first_id, other_id, lr, lb, ll = state.get
-        last = (lr, lb, ll)
-    alerts = []
-    for received, batch_id, line_no, user_id in zip(
-            rows["received_at"].astype("int64"), rows["batch_id"], rows["line_no"],
-            rows["user_id"]):
-        position = (int(received), int(batch_id), int(line_no))
-        if last is not None and position <= last:
-            continue
-        last = position
-        uid = int(user_id)
-        if first_id is None:
-            first_id = uid
-        elif uid != first_id:
-            alerts.append((batch_id, line_no, uid, key[0], first_id))
-            if other_id is None:
-                other_id = uid
-        elif other_id is not None:
-            alerts.append((batch_id, line_no, uid, key[0], other_id))
-    state.update((first_id, other_id, *last) if last is not None else (first_id, other_id,
-                                                                       None, None, None))
-    yield pd.DataFrame(alerts, columns=[f.name for f in ALERT_SCHEMA.fields])
+    pos = F.struct(*ARRIVAL_ORDER)
+    fresh = (rows.dropDuplicates(["batch_id", "line_no"]).withColumn("pos", pos)
+             .join(state.select("user_name", "last_pos"), "user_name", "left")
+             .where(F.col("last_pos").isNull() | (F.col("pos") > F.col("last_pos")))
+             .drop("last_pos"))
+    seen = F.struct("pos", "user_id")
+    candidates = (fresh.select("user_name", seen.alias("s"))
+                  .unionByName(state.select("user_name", F.col("first").alias("s")))
+                  .unionByName(state.where(F.col("second").isNotNull())
+                               .select("user_name", F.col("second").alias("s"))))
+    firsts = candidates.groupBy("user_name").agg(F.min("s").alias("first"))
+    seconds = (candidates.join(firsts, "user_name")
+               .where(F.col("s.user_id") != F.col("first.user_id"))
+               .groupBy("user_name").agg(F.min("s").alias("second")))
+    summary = firsts.join(seconds, "user_name", "left")
+    flagged = fresh.join(summary, "user_name").withColumn(
+        "first_user_id",
+        F.when((F.col("user_id") != F.col("first.user_id")) & (F.col("first.pos") < F.col("pos")),
+               F.col("first.user_id"))
+        .when((F.col("user_id") == F.col("first.user_id")) & (F.col("second.pos") < F.col("pos")),
+              F.col("second.user_id")))
+    alerts = flagged.where(F.col("first_user_id").isNotNull()).select(
+        *[f.name for f in ALERT_SCHEMA.fields])
+    last = fresh.groupBy("user_name").agg(F.max("pos").alias("last_pos"))
+    new_state = summary.join(last, "user_name").select(*[f.name for f in NAME_STATE_SCHEMA.fields])
+    return alerts, new_state
 
 
 def user_duplicate_alerts_stream(spark: SparkSession, source: str, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving rows whose name an earlier row with a different id already used."""
+    """Arriving rows whose name an earlier row with a different id already used.
+
+    Per-name state is a changelog written per micro-batch (epoch ``e``
+    reads the newest entry per name from epochs before ``e``); alerts and
+    state of epoch ``e`` are written to their own partitions, so a replayed
+    micro-batch reproduces them exactly. Rows are assumed to arrive in
+    ascending (received_at, batch_id, line_no).
+    """
     feed = (read_stream(spark, source, USERS, max_files_per_trigger)
             .where(F.col("user_name").isNotNull() & F.col("user_id").isNotNull())
             .select("user_name", "user_id", "batch_id", "line_no", "received_at"))
-    alerts = feed.groupBy("user_name").applyInPandasWithState(
-        _alerts_for_name, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (alerts.writeStream.outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(epoch_writer(f"{root}/alerts"))
-             .trigger(availableNow=True).start())
+    state_path, alerts_path = f"{root}/names", f"{root}/alerts"
+
+    def flag(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_epochs(session, state_path, NAME_STATE_SCHEMA).where(
+            F.col("epoch") < epoch_id)
+        state = latest_per_key(earlier, ["user_name"])
+        alerts, new_state = _name_alerts(batch, state)
+        epoch_writer(alerts_path)(alerts, epoch_id)
+        epoch_writer(state_path)(new_state, epoch_id)
+
+    query = (feed.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(flag).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_epochs(spark, f"{root}/alerts", ALERT_SCHEMA).drop("epoch")
+    return read_epochs(spark, alerts_path, ALERT_SCHEMA).drop("epoch")
 
 
 def stream_user_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
