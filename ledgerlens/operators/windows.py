@@ -73,7 +73,8 @@ def running_total(df: DataFrame, value: str | Column, order: Sequence[Sort],
     should be unique up to identical copies. NULL values are skipped and the
     total stays NULL until the first non-NULL value. NULL group values form
     one group. ``buckets`` (fine to coarse, each non-decreasing along
-    ``order`` within a group) bound the work of any single task.
+    ``order`` within a group, and each coarser one a function of the finer
+    one, like hour then day) bound the work of any single task.
     """
     cols = df.columns
     v = as_column(value)
