@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.groups import with_group_values
 from ledgerlens.operators.ordering import Sort, as_column, window_order
 
 _ALL_BEFORE = (Window.unboundedPreceding, Window.currentRow)
@@ -33,27 +32,39 @@ def _group_key(partition_by: Sequence[str | Column]) -> Column:
 
 
 def _running_sums(df: DataFrame, values: dict[str, str], order: list[Column],
-                  bucket_cols: list[str]) -> DataFrame:
+                  bucket_cols: list[str], group_means: dict[str, str] | None = None
+                  ) -> DataFrame:
     """Inclusive running sums of ``values`` (output name -> input column).
 
     ``df`` carries the group key ``__g`` and bucket columns ``bucket_cols``
-    (fine to coarse, each a non-NULL struct). Adds one column per value.
+    (fine to coarse, each a non-NULL struct). Adds one column per value,
+    and per ``group_means`` entry the mean of that column over the whole
+    group, taken from the bucket totals so the detail rows are not read
+    again. Requires ``bucket_cols`` when ``group_means`` is given.
     """
+    group_means = group_means or {}
     if not bucket_cols:
         w = Window.partitionBy("__g").orderBy(*order).rowsBetween(*_ALL_BEFORE)
         return df.withColumns({out: F.sum(src).over(w) for out, src in values.items()})
     fine, coarser = bucket_cols[0], bucket_cols[1:]
     totals = df.groupBy("__g", *bucket_cols).agg(
         *[F.sum(src).alias(f"__s_{out}") for out, src in values.items()],
-        *[F.count(src).alias(f"__c_{out}") for out, src in values.items()])
+        *[F.count(src).alias(f"__c_{out}") for out, src in values.items()],
+        *[F.sum(src).alias(f"__ms_{out}") for out, src in group_means.items()],
+        *[F.count(src).alias(f"__mc_{out}") for out, src in group_means.items()])
     inner = {f"__is_{out}": f"__s_{out}" for out in values}
     inner.update({f"__ic_{out}": f"__c_{out}" for out in values})
     prefix = _running_sums(totals, inner, [F.col(fine).asc()], coarser)
+    # Group means as an unordered window over the same bucket totals: the
+    # prefix window above shares its partitioning, so the totals are built once.
+    whole = Window.partitionBy("__g")
     offsets = prefix.select(
         "__g", fine,
         *[F.when(F.col(f"__ic_{out}") - F.col(f"__c_{out}") > 0,
                  F.col(f"__is_{out}") - F.coalesce(F.col(f"__s_{out}"), F.lit(0)))
-          .alias(f"__o_{out}") for out in values])
+          .alias(f"__o_{out}") for out in values],
+        *[(F.sum(f"__ms_{out}").over(whole).cast("double") / F.sum(f"__mc_{out}").over(whole))
+          .alias(out) for out in group_means])
     joined = df.join(offsets, on=["__g", fine], how="inner")
     w = Window.partitionBy("__g", fine).orderBy(*order).rowsBetween(*_ALL_BEFORE)
     result = {}
@@ -105,9 +116,21 @@ def rank_and_average(df: DataFrame, keys: Sequence[str | Column], value: str | C
     The mean is over the whole group (not a running mean), of non-NULL
     values, computed from the exact sum and returned as a double.
     """
+    cols = df.columns
     v = as_column(value)
-    with_avg = with_group_values(df, keys, {avg_name: F.sum(v).cast("double") / F.count(v)})
-    return number_rows(with_avg, order, keys, buckets, rank_name)
+    if not buckets:
+        # Both windows share one partitioning, hence one shuffle and one sort.
+        group = Window.partitionBy(*[as_column(k) for k in keys])
+        mean = F.sum(v).over(group).cast("double") / F.count(v).over(group)
+        ranked = number_rows(df, order, keys, name=rank_name)
+        return ranked.withColumn(avg_name, mean).select(*cols, rank_name, avg_name)
+    bucket_cols = [f"__b{i}" for i in range(len(buckets))]
+    staged = df.withColumns({"__g": _group_key(keys), "__one": F.lit(1).cast("long"),
+                             "__mv": v})
+    staged = staged.withColumns({n: F.struct(b) for n, b in zip(bucket_cols, buckets)})
+    out = _running_sums(staged, {"__rn": "__one"}, window_order(order), bucket_cols,
+                        group_means={avg_name: "__mv"})
+    return out.select(*cols, F.col("__rn").cast("long").alias(rank_name), avg_name)
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
