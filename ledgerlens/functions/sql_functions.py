@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
@@ -45,3 +45,8 @@ def define_function(spark: SparkSession, name: str, returns: str, body: str,
 def call(name: str, *args: str | Column) -> Column:
     """A column calling the named function on the given columns."""
     return F.call_function(name, *[F.col(a) if isinstance(a, str) else a for a in args])
+
+
+def with_function_column(df: DataFrame, name: str, alias: str, *args: str | Column) -> DataFrame:
+    """``df`` with a column ``alias`` holding the named function applied to ``args``."""
+    return df.withColumn(alias, call(name, *args))

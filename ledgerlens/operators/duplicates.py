@@ -22,51 +22,60 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ordering import Sort, as_column, ordering_struct
 
 
-def _with_keys(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
+def _with_keys(df: DataFrame, keys: Sequence[str | Column],
+               collation: str | None = None) -> tuple[DataFrame, list[str]]:
     names = [f"__dk{i}" for i in range(len(keys))]
-    return df.select("*", *[as_column(k).alias(n) for k, n in zip(keys, names)]), names
+    cols = [as_column(k) for k in keys]
+    if collation:
+        cols = [F.collate(c, collation) for c in cols]
+    return df.select("*", *[c.alias(n) for c, n in zip(cols, names)]), names
 
 
-def first_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort]) -> DataFrame:
+def first_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
+               collation: str | None = None) -> DataFrame:
     """The first row of each key group under ``order``, input columns only.
 
     A min over an ordering struct: combined map-side, so a huge group costs
     no more than a small one.
     """
     cols = df.columns
-    keyed, names = _with_keys(df, keys)
+    keyed, names = _with_keys(df, keys, collation)
     rank = ordering_struct(keyed, order)
     best = F.min(F.struct(rank.alias("o"), F.struct(*cols).alias("r")))
     return keyed.groupBy(*names).agg(best.alias("__m")).select("__m.r.*")
 
 
 def duplicate_extras(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
-                     drop_null_keys: bool = False) -> DataFrame:
+                     drop_null_keys: bool = False, collation: str | None = None) -> DataFrame:
     """Every row except the first of its key group, input columns unchanged.
 
     ``order`` must order each group completely up to identical copies; of a
     group's first row delivered several times, all copies but one are
     returned. With ``drop_null_keys`` rows whose key is NULL are left out
-    entirely; otherwise all NULL keys form one group. The result has as
-    many rows as the input minus its number of distinct keys.
+    entirely; otherwise all NULL keys form one group. ``collation`` (for
+    example ``UTF8_LCASE_RTRIM``) compares string keys under that
+    collation. The result has as many rows as the input minus its number of
+    distinct keys.
     """
     if drop_null_keys:
-        keyed, names = _with_keys(df, keys)
+        keyed, names = _with_keys(df, keys, collation)
         for n in names:
             keyed = keyed.where(F.col(n).isNotNull())
         df = keyed.select(*df.columns)
-    return df.exceptAll(first_rows(df, keys, order))
+    return df.exceptAll(first_rows(df, keys, order, collation))
 
 
-def duplicate_members(df: DataFrame, keys: Sequence[str | Column], id_col: str) -> DataFrame:
+def duplicate_members(df: DataFrame, keys: Sequence[str | Column], id_col: str,
+                      collation: str | None = None) -> DataFrame:
     """Rows whose non-NULL key is shared with a row of a different non-NULL id.
 
     Each qualifying input row is returned once per occurrence, with the
     input columns unchanged. A key qualifies exactly when its smallest and
     largest id differ, so only one small row per repeated key is joined back.
+    ``collation`` compares string keys under that collation.
     """
     cols = df.columns
-    keyed, names = _with_keys(df, keys)
+    keyed, names = _with_keys(df, keys, collation)
     base = keyed.where(F.col(id_col).isNotNull())
     for n in names:
         base = base.where(F.col(n).isNotNull())

@@ -49,6 +49,12 @@ def with_group_values(df: DataFrame, keys: Sequence[str | Column],
     return keyed.join(totals, on="__gk", how="inner").select(*cols, *aggregates.keys())
 
 
+def with_partition_total(df: DataFrame, keys: Sequence[str | Column], value: str | Column,
+                         name: str) -> DataFrame:
+    """Every row with the sum of ``value`` over its group (NULL keys one group)."""
+    return with_group_values(df, keys, {name: F.sum(as_column(value))})
+
+
 def exact_mean(value: str | Column) -> Column:
     """Mean of the non-NULL values as a double, from the exact sum."""
     v = as_column(value)

@@ -198,3 +198,22 @@ def test_function_registered_twice_in_namespace(spark):
                              [("a", "STRING"), ("b", "STRING")])
     vals = spark.createDataFrame([("a ", "B"), ("x", None)], "f string, l string")
     assert [r.j for r in vals.select(call(joined, "f", "l").alias("j")).collect()] == ["a B", None]
+
+
+def test_collation_variant_of_duplicate_operators(spark):
+    users = spark.createDataFrame(list(zip(range(1, 9), NAMES)), "user_id int, user_name string")
+    coll = "UTF8_LCASE_RTRIM"
+    out = duplicate_extras(users, ["user_name"], [asc("user_id")], collation=coll)
+    assert ids(out) == [2, 3, 4, 5, 8]
+    assert out.schema == users.schema
+    assert ids(duplicate_members(users, ["user_name"], "user_id", collation=coll)) == [1, 2, 3, 4, 5]
+
+
+def test_partition_total_and_function_column(spark):
+    from ledgerlens.functions import with_function_column
+    from ledgerlens.operators.groups import with_partition_total
+    df = spark.createDataFrame([(1, 2), (1, 3), (None, 4)], "k int, v int")
+    got = sorted((r.k or 0, r.t) for r in with_partition_total(df, ["k"], "v", "t").collect())
+    assert got == [(0, 4), (1, 5), (1, 5)]
+    name = define_function(spark, "checks_ns.twice", "INT", "x * 2", [("x", "INT")])
+    assert [r.d for r in with_function_column(df, name, "d", "v").orderBy("v").collect()] == [4, 6, 8]
