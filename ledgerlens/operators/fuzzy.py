@@ -11,7 +11,7 @@ a large group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import as_column
@@ -41,3 +41,19 @@ def deletion_keys(c: str | Column) -> Column:
     dels = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
                        lambda i: F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, 1 << 20)))
     return F.when(s.isNull(), F.array()).otherwise(F.array_distinct(F.array_union(F.array(s), dels)))
+
+
+def with_deletion_variants(df: DataFrame, c: str, out: str) -> DataFrame:
+    """One row per variant of ``c``: the string itself and each one-character deletion.
+
+    Generated as rows (an exploded position, then a substring cut), which
+    stays inside whole-stage code generation; a variant reached by two
+    deletions (a doubled letter) appears twice.
+    """
+    s = F.col(c)
+    pos = F.explode(F.sequence(F.lit(0), F.length(s))).alias("__i")
+    i = F.col("__i")
+    variant = F.when(i == 0, s).otherwise(
+        F.concat(F.expr(f"substring({c}, 1, __i - 1)"), F.expr(f"substring({c}, __i + 1)")))
+    return (df.where(s.isNotNull()).select("*", pos)
+            .withColumn(out, variant).drop("__i"))

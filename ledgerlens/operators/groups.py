@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import as_column
+from ledgerlens.session import checkpoint_root
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,28 +32,45 @@ def group_min_max(df: DataFrame, keys: Sequence[str], value: str | Column,
     return df.groupBy(*keys).agg(F.min(v).alias(min_name), F.max(v).alias(max_name))
 
 
+def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The frame is first materialised with a reliable checkpoint (so it is
+    computed once and the count is exact), then counted. Beyond the bound
+    it is returned unmarked and joins shuffle as usual.
+    """
+    checkpoint_root(small.sparkSession)
+    materialised = small.checkpoint(eager=True)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
+
+
 def with_group_values(df: DataFrame, keys: Sequence[str | Column],
-                      aggregates: Mapping[str, Column]) -> DataFrame:
+                      aggregates: Mapping[str, Column],
+                      broadcast_below: int | None = None) -> DataFrame:
     """Attach per-group aggregates to every row of the group.
 
     Equivalent to an unordered window over the group, computed as an
     aggregate joined back on the group key instead: the aggregate combines
-    map-side, the joined side has one row per group (small enough for
-    adaptive execution to broadcast it, or split skewed partitions of the
-    detail side), and no task ever holds a whole group. NULL keys form one
-    group: the key is wrapped in a struct, which is never NULL itself.
+    map-side, the joined side has one row per group, and no task ever holds
+    a whole group (adaptive execution splits skewed partitions of the
+    detail side). With ``broadcast_below`` the group table is counted and,
+    when it has at most that many rows, broadcast, so the detail rows are
+    not shuffled at all. NULL keys form one group: the key is wrapped in a
+    struct, which is never NULL itself.
     """
     cols = df.columns
     gkey = F.struct(*[as_column(k) for k in keys])
     keyed = df.withColumn("__gk", gkey)
     totals = keyed.groupBy("__gk").agg(*[a.alias(n) for n, a in aggregates.items()])
+    if broadcast_below is not None:
+        totals = broadcast_if_small(totals, broadcast_below)
     return keyed.join(totals, on="__gk", how="inner").select(*cols, *aggregates.keys())
 
 
 def with_partition_total(df: DataFrame, keys: Sequence[str | Column], value: str | Column,
-                         name: str) -> DataFrame:
+                         name: str, broadcast_below: int | None = None) -> DataFrame:
     """Every row with the sum of ``value`` over its group (NULL keys one group)."""
-    return with_group_values(df, keys, {name: F.sum(as_column(value))})
+    return with_group_values(df, keys, {name: F.sum(as_column(value))}, broadcast_below)
 
 
 def exact_mean(value: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.fuzzy import deletion_keys, email_parts, skeleton
+from ledgerlens.operators.fuzzy import email_parts, skeleton, with_deletion_variants
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.sources import USERS, read_table, table_path
 
@@ -17,7 +17,10 @@ def read_users(spark: SparkSession, folder: str) -> DataFrame:
 def _star_links(keyed: DataFrame) -> DataFrame:
     """Link every id to the smallest id sharing its key (no pairs of a group)."""
     smallest = keyed.groupBy("key").agg(F.min("user_id").alias("other"))
-    return keyed.join(smallest, "key").select(F.col("user_id").alias("node"), "other").distinct()
+    # Both sides hold one row per key, which an exploded key list makes many:
+    # never broadcast from a size estimate taken before the explode.
+    return (keyed.join(smallest.hint("merge"), "key")
+            .select(F.col("user_id").alias("node"), "other").distinct())
 
 
 def _clusters(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,14 +71,11 @@ def fuzzy_keys(users: DataFrame) -> DataFrame:
             .distinct())
     exact = rows.select("user_id", F.concat_ws("\u0001", F.lit("e"), "local", "domain")
                         .alias("key"))
-    near_email = (rows.where(F.col("name").isNotNull() & (F.length("name") > 0))
-                  .select("user_id", "name", "domain",
-                          F.explode(deletion_keys("local")).alias("v"))
+    named = rows.where(F.col("name").isNotNull() & (F.length("name") > 0))
+    near_email = (with_deletion_variants(named, "local", "v")
                   .select("user_id", F.concat_ws("\u0001", F.lit("m"), "name", "v", "domain")
                           .alias("key")))
-    near_name = (rows.where(F.col("name").isNotNull() & (F.length("name") > 0))
-                 .select("user_id", "local", "domain",
-                         F.explode(deletion_keys("name")).alias("v"))
+    near_name = (with_deletion_variants(named, "name", "v")
                  .select("user_id", F.concat_ws("\u0001", F.lit("n"), "v", "local", "domain")
                          .alias("key")))
     return exact.unionByName(near_email).unionByName(near_name).distinct()

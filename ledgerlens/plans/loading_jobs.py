@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.constraints import first_failing, over_length
-from ledgerlens.operators.groups import with_group_values
+from ledgerlens.operators.groups import broadcast_if_small, with_group_values
 from ledgerlens.operators.timeparts import utc_month
 from ledgerlens.session import work_path
 from ledgerlens.sources import batch_load, current_state
@@ -21,6 +21,8 @@ from ledgerlens.sources.schemas import INTERNET_SALES, PRODUCTS, PROSPECTIVE_BUY
 from ledgerlens.sources.tables import read_table, table_path
 
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
+# Catalogues up to this many products are broadcast to the sale rows.
+PRODUCT_BROADCAST_ROWS = 1_000_000
 # Declared limits of the buyers table, in code points with trailing spaces ignored.
 BUYER_TEXT_LIMITS = {"first_name": 50, "last_name": 50, "email_address": 50, "address_line1": 120}
 
@@ -119,7 +121,9 @@ FROM c WHERE prospective_buyer_key IS NULL OR n > 1 OR first_name IS NULL
 
 def check_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale row with its first failing reason, NULL when valid."""
-    known = products.select("product_key").distinct().withColumn("__known", F.lit(True))
+    known = broadcast_if_small(
+        products.select("product_key").distinct().withColumn("__known", F.lit(True)),
+        PRODUCT_BROADCAST_ROWS)
     joined = sales.join(known, "product_key", "left")
     reason = first_failing([
         ("missing_product", F.col("product_key").isNull()),

@@ -25,6 +25,8 @@ SALE_ORDER = (asc("order_date"), asc("sales_order_number"), asc("sales_order_lin
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 TRACKING_LIMIT = 25
 RANK_RANGES = 256
+# Group tables up to this many rows (one per product) are broadcast to the sale rows.
+PRODUCT_BROADCAST_ROWS = 1_000_000
 
 
 def read_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +45,8 @@ def row_profit() -> Column:
 def profit_per_sale(sales: DataFrame) -> DataFrame:
     staged = sales.select("product_key", "unit_price", "customer_key",
                           row_profit().alias("profit"))
-    return with_group_values(staged, ["product_key"], {"total_profit": F.sum("profit")}).select(
+    return with_group_values(staged, ["product_key"], {"total_profit": F.sum("profit")},
+                             broadcast_below=PRODUCT_BROADCAST_ROWS).select(
         "product_key", "unit_price", "customer_key", "total_profit")
 
 
@@ -119,7 +122,8 @@ def sale_profit_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale line's profit and its share of its product's total profit."""
     staged = read_sales(spark, folder).select(*LINE_KEY, "loaded_at", "product_key",
                                               row_profit().alias("row_profit"))
-    with_total = with_group_values(staged, ["product_key"], {"total_profit": F.sum("row_profit")})
+    with_total = with_group_values(staged, ["product_key"], {"total_profit": F.sum("row_profit")},
+                                   broadcast_below=PRODUCT_BROADCAST_ROWS)
     share = F.when(F.col("total_profit") != 0,
                    F.col("row_profit").cast("double") / F.col("total_profit").cast("double"))
     return with_total.select(*LINE_KEY, "loaded_at", "product_key", "row_profit",
