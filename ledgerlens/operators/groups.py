@@ -37,11 +37,13 @@ def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
 
     The frame is first materialised with a reliable checkpoint (so it is
     computed once and the count is exact), then counted. Beyond the bound
-    it is returned unmarked and joins shuffle as usual.
+    it is marked for a sort-merge join, so no size estimate can broadcast it.
     """
     checkpoint_root(small.sparkSession)
     materialised = small.checkpoint(eager=True)
-    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
+    if materialised.count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised.hint("merge")
 
 
 def with_group_values(df: DataFrame, keys: Sequence[str | Column],
