@@ -137,8 +137,11 @@ def load_epoch(spark: SparkSession, feed: DataFrame, table: str, log_path: str,
     if storage.committed_partitions(spark, log_path, "epoch"):
         earlier = spark.read.parquet(log_path).where(F.col("epoch") < epoch).select("batch_id")
         lines = lines.join(earlier, "batch_id", "left_anti")
+    # Only stored ids that occur in the new batches can clash with them.
     prior = (spark.table(table).where(F.col("load_epoch") < epoch)
-             .select("user_id", "batch_id", "received_at"))
+             .select("user_id", "batch_id", "received_at")
+             .join(lines.select("user_id").where(F.col("user_id").isNotNull()).distinct(),
+                   "user_id", "left_semi"))
     # Materialised: the decisions must not read the table they are written to.
     decisions = _materialise(decide_batches(lines, prior))
     accepted_rows = (lines.join(decisions.where("accepted").select("batch_id"), "batch_id",

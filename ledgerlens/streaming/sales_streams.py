@@ -187,8 +187,11 @@ def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root
 
     def extend(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        earlier = read_epochs(session, totals_path, CUSTOMER_TOTAL_SCHEMA).where(
-            F.col("epoch") < epoch_id)
+        customers = batch.select(F.struct("customer_key").alias("__ck")).distinct()
+        earlier = (read_epochs(session, totals_path, CUSTOMER_TOTAL_SCHEMA)
+                   .where(F.col("epoch") < epoch_id)
+                   .withColumn("__ck", F.struct("customer_key"))
+                   .join(customers, "__ck", "left_semi").drop("__ck"))
         out, new_totals = _continue_totals(batch, latest_per_key(earlier, ["customer_key"]))
         epoch_writer(rows_path)(out, epoch_id)
         epoch_writer(totals_path)(new_totals, epoch_id)

@@ -173,8 +173,9 @@ def user_duplicate_alerts_stream(spark: SparkSession, source: str, root: str,
 
     def flag(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        earlier = read_epochs(session, state_path, NAME_STATE_SCHEMA).where(
-            F.col("epoch") < epoch_id)
+        names = batch.select("user_name").distinct()
+        earlier = (read_epochs(session, state_path, NAME_STATE_SCHEMA)
+                   .where(F.col("epoch") < epoch_id).join(names, "user_name", "left_semi"))
         state = latest_per_key(earlier, ["user_name"])
         alerts, new_state = _name_alerts(batch, state)
         epoch_writer(alerts_path)(alerts, epoch_id)
