@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import Sort, as_column, ordering_struct
@@ -49,20 +49,30 @@ def duplicate_extras(df: DataFrame, keys: Sequence[str | Column], order: Sequenc
                      drop_null_keys: bool = False, collation: str | None = None) -> DataFrame:
     """Every row except the first of its key group, input columns unchanged.
 
-    ``order`` must order each group completely up to identical copies; of a
-    group's first row delivered several times, all copies but one are
-    returned. With ``drop_null_keys`` rows whose key is NULL are left out
-    entirely; otherwise all NULL keys form one group. ``collation`` (for
-    example ``UTF8_LCASE_RTRIM``) compares string keys under that
-    collation. The result has as many rows as the input minus its number of
-    distinct keys.
+    ``order`` should order each group completely up to identical copies;
+    of several rows tied for first place all but one are returned. With
+    ``drop_null_keys`` rows whose key is NULL are left out entirely;
+    otherwise all NULL keys form one group. ``collation`` (for example
+    ``UTF8_LCASE_RTRIM``) compares string keys under that collation. The
+    result has as many rows as the input minus its number of distinct keys.
+
+    Plan: the first order key of each group is an aggregate of small rows
+    (combined map-side), joined back on the group key. Rows are numbered
+    only among rows with equal group and order key (copies), which the
+    join's partitioning by group already clusters; a row is returned when
+    it sorts after the group's first key or is a second or later copy.
     """
+    cols = df.columns
+    keyed, names = _with_keys(df, keys, collation)
     if drop_null_keys:
-        keyed, names = _with_keys(df, keys, collation)
         for n in names:
             keyed = keyed.where(F.col(n).isNotNull())
-        df = keyed.select(*df.columns)
-    return df.exceptAll(first_rows(df, keys, order, collation))
+    keyed = keyed.withColumns({"__gk": F.struct(*names), "__o": ordering_struct(keyed, order)})
+    firsts = keyed.groupBy("__gk").agg(F.min("__o").alias("__fo"))
+    joined = keyed.join(firsts, "__gk")
+    copy = F.row_number().over(Window.partitionBy("__gk", "__o").orderBy("__o"))
+    keep = (F.col("__o") > F.col("__fo")) | (F.col("__n") > 1)
+    return joined.withColumn("__n", copy).where(keep).select(*cols)
 
 
 def duplicate_members(df: DataFrame, keys: Sequence[str | Column], id_col: str,
