@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.duplicates import duplicate_members
@@ -181,3 +181,33 @@ SELECT u.anc AS employee_key, CAST(count(*) AS BIGINT) AS reports,
        CAST(sum(c.base_rate) AS DECIMAL(29,4)) AS reports_base_rate
 FROM up u JOIN c ON c.employee_key = u.node WHERE u.node <> u.anc GROUP BY u.anc
 """
+
+
+def employee_pay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee version with the rate change against the person's previous version.
+
+    Versions of one person (employee_national_id) are ordered by start_date,
+    then employee_key. previous_base_rate is the previous version's rate
+    (NULL for the first), rate_change the exact difference (NULL if either
+    is NULL) and days_in_version the days from start_date to end_date (NULL
+    while the version is open). A person has few versions, so the window
+    partitions stay small.
+    """
+    employees = read_employees(spark, folder)
+    w = Window.partitionBy("employee_national_id").orderBy("start_date", "employee_key")
+    previous = F.lag("base_rate").over(w)
+    return employees.select(
+        "employee_key", "employee_national_id", "start_date", "base_rate",
+        previous.alias("previous_base_rate"),
+        (F.col("base_rate") - previous).alias("rate_change"),
+        F.datediff("end_date", "start_date").alias("days_in_version"))
+
+
+PAY_HISTORY_SQL = """
+SELECT employee_key, employee_national_id, start_date, base_rate,
+  lag(base_rate) OVER w AS previous_base_rate,
+  base_rate - lag(base_rate) OVER w AS rate_change,
+  CAST(datediff('day', start_date, end_date) AS INTEGER) AS days_in_version
+FROM employees
+WINDOW w AS (PARTITION BY employee_national_id ORDER BY start_date, employee_key)
+"""

@@ -377,3 +377,32 @@ def approx_top_products_by_quantity(spark: SparkSession, folder: str) -> DataFra
     sales = read_sales(spark, folder)
     top = top_totals(sales, "product_key", "order_quantity", 10, "est_quantity")
     return top.select("product_key", F.col("est_quantity").cast("long").alias("est_quantity"))
+
+
+LATE_AFTER_MICROS = 172_800 * 1_000_000
+
+
+def late_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and UTC order month: rows, rows loaded late, and the late share.
+
+    A row is late when it reached the warehouse more than two days after its
+    order date. Every delivery counts; NULL products are left out. One
+    aggregate, combined map-side.
+    """
+    sales = read_sales(spark, folder).where(F.col("product_key").isNotNull())
+    lag = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("order_date"))
+    out = sales.groupBy("product_key", utc_month("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > F.lit(LATE_AFTER_MICROS)).alias("late_rows"))
+    return out.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+LATE_SHARE_PER_PRODUCT_MONTH_SQL = """
+SELECT product_key, CAST(date_trunc('month', order_date AT TIME ZONE 'UTC') AS DATE) AS order_month,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(order_date) > 172800000000)
+       AS BIGINT) AS late_rows,
+  count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(order_date) > 172800000000)::DOUBLE
+    / count(*) AS late_share
+FROM internet_sales WHERE product_key IS NOT NULL GROUP BY 1, 2
+"""

@@ -50,6 +50,8 @@ CASES = [
     (s.sales_resent_rows, s.RESENT_ROWS_SQL),
     (s.sales_constraint_violations, s.SALES_CONSTRAINT_BREACHES_SQL),
     (s.product_price_range, s.PRICE_RANGE_PER_PRODUCT_SQL),
+    (s.late_sales_by_product, s.LATE_SHARE_PER_PRODUCT_MONTH_SQL),
+    (e.employee_pay_history, e.PAY_HISTORY_SQL),
 ]
 
 
