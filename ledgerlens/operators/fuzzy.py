@@ -3,7 +3,7 @@
 Two strings are *near-equal* here when deleting at most one character from
 each makes them equal (this covers one typo, one missing or extra letter,
 and swapped neighbours). Each string yields itself and all of its
-one-character deletions as keys; near-equal strings share a key and
+one-character deletions as keys (``with_deletion_variants``); near-equal strings share a key and
 others never do. Joining rows through keys (as stars around each key's
 smallest member) links near-equal rows without ever forming all pairs of
 a large group.
@@ -35,14 +35,6 @@ def email_parts(c: str | Column) -> tuple[Column, Column]:
     return skeleton(local), domain
 
 
-def deletion_keys(c: str | Column) -> Column:
-    """The string and each of its one-character deletions, as an array."""
-    s = as_column(c)
-    dels = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
-                       lambda i: F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, 1 << 20)))
-    return F.when(s.isNull(), F.array()).otherwise(F.array_distinct(F.array_union(F.array(s), dels)))
-
-
 def with_deletion_variants(df: DataFrame, c: str, out: str) -> DataFrame:
     """One row per variant of ``c``: the string itself and each one-character deletion.
 

@@ -73,9 +73,3 @@ def with_partition_total(df: DataFrame, keys: Sequence[str | Column], value: str
                          name: str, broadcast_below: int | None = None) -> DataFrame:
     """Every row with the sum of ``value`` over its group (NULL keys one group)."""
     return with_group_values(df, keys, {name: F.sum(as_column(value))}, broadcast_below)
-
-
-def exact_mean(value: str | Column) -> Column:
-    """Mean of the non-NULL values as a double, from the exact sum."""
-    v = as_column(value)
-    return (F.sum(v).cast("double") / F.count(v)).alias("mean")

@@ -88,8 +88,8 @@ def holdout_errors(buyers: DataFrame, seed: int = 11) -> tuple[float, float]:
     overall = train.agg(F.avg("label")).first()[0]
     means = train.where(F.col("__occ").isNotNull()).groupBy("__occ").agg(
         F.avg("label").alias("occ_mean"))
-    judged = scored.join(means, "__occ", "left").select(
+    errors = scored.join(means, "__occ", "left").select(
         F.abs(F.col("predicted_income") - F.col("label")).alias("model_err"),
         F.abs(F.coalesce("occ_mean", F.lit(overall)) - F.col("label")).alias("base_err"))
-    errs = judged.agg(F.avg("model_err"), F.avg("base_err")).first()
+    errs = errors.agg(F.avg("model_err"), F.avg("base_err")).first()
     return float(errs[0]), float(errs[1])

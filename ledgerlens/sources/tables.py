@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, source: str, columns: Sequence[str] | None =
     """Read all or some columns of a catalog table or a Parquet path.
 
     A source containing ``/`` is a path; anything else is a catalog name.
-    For paths, ``schema`` (or the declared schema of a known table, judged
+    For paths, ``schema`` (or the declared schema of a known table, taken
     from the file name) is applied instead of inferring one. Selecting
     ``columns`` here lets the scan read only those columns.
     """

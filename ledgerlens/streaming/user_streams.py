@@ -25,7 +25,7 @@ def load_user_batches_stream(spark: SparkSession, source: str, root: str,
 
     Each micro-batch is one load epoch of the batch loader: batches already
     decided are skipped, the accepted ids of earlier epochs (read from the
-    table) judge the new batches, accepted batches are appended and all
+    table) decide the new batches, accepted batches are appended and all
     decisions logged, each in the epoch's own partition. A micro-batch
     replayed after a restart rewrites exactly those partitions.
     """
