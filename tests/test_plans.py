@@ -75,3 +75,11 @@ def test_checked_broadcast_of_small_group_table(spark, sf001):
                              broadcast_below=10)
     plan = plan_text(over)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_top_three_limits_each_group_before_the_shuffle(spark, sf001):
+    plan = plan_text(buyer_reports.buyer_top_incomes(spark, sf001))
+    limits = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning" in line]
+    assert len(limits) == 2 and exchanges
+    assert max(limits) > min(exchanges)
