@@ -217,3 +217,30 @@ def test_partition_total_and_function_column(spark):
     assert got == [(0, 4), (1, 5), (1, 5)]
     name = define_function(spark, "checks_ns.twice", "INT", "x * 2", [("x", "INT")])
     assert [r.d for r in with_function_column(df, name, "d", "v").orderBy("v").collect()] == [4, 6, 8]
+
+
+def test_group_values_keep_null_group_under_sort_merge_join(spark):
+    rows = [(None, 1), (None, 2), (1, 5), (2, None), (2, 4)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    out = with_group_values(df, ["k"], {"t": F.sum("v")}, broadcast_below=0)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    got = sorted(((r.k is None, r.k or 0, r.v or 0, r.t) for r in out.collect()))
+    assert got == [(False, 1, 5, 5), (False, 2, 0, 4), (False, 2, 4, 4), (True, 0, 1, 3),
+                   (True, 0, 2, 3)]
+
+
+def test_running_total_null_group_under_sort_merge_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame(LEDGER, "id int, account string, day int, amount decimal(19,4)")
+        df = df.withColumn("account", F.when(F.col("account") == "B", None).otherwise(F.col("account")))
+        out = running_total(df, "amount", [asc("day"), asc("id")], ["account"],
+                            buckets=[F.col("day")], name="rt")
+        assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.rt for r in out.collect()} == {
+            1: D(10), 2: D(30), 3: D(60), 4: D(60), 5: D(55), 6: None, 7: D(7)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
