@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,18 +24,25 @@ SUMMARY = T.StructType([T.StructField("report", T.StringType()),
                         T.StructField("rows", T.LongType())])
 
 
-def run_reports(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+def _write_report(spark: SparkSession, folder: str, out_root: str, name: str) -> int:
+    target = f"{out_root}/{name}"
+    REPORTS[name](spark, folder).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).count()
+
+
+def run_reports(spark: SparkSession, folder: str, out_root: str,
+                parallel: int = 4) -> DataFrame:
     """Write every report to ``out_root/<report>``; one summary row per report.
 
-    Each folder is overwritten as a whole, so after a rerun it holds one
-    complete copy even if an earlier run stopped part-way. The row counts
-    are read back from the written files.
+    Reports are submitted from ``parallel`` threads, so their Spark jobs
+    share the cluster instead of queueing. Each folder is overwritten as a
+    whole, so after a rerun it holds one complete copy even if an earlier
+    run stopped part-way. The row counts are read back from the written files.
     """
-    counts = []
-    for name, report in REPORTS.items():
-        target = f"{out_root}/{name}"
-        report(spark, folder).write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(_write_report, spark, folder, out_root, name)
+                   for name in REPORTS}
+        counts = [(name, futures[name].result()) for name in REPORTS]
     return spark.createDataFrame(counts, SUMMARY)
 
 
