@@ -163,6 +163,33 @@ def range_bucket(value: str | Column, boundaries: Sequence[float]) -> Column:
     return F.when(v.isNull(), F.lit(len(bounds) + 1)).otherwise(tree(0, len(bounds)))
 
 
+def with_quantile_bucket(df: DataFrame, value: str | Column, name: str,
+                         rows_per_bucket: int = 2_000_000, max_buckets: int = 100_000
+                         ) -> DataFrame:
+    """``df`` with ``name``: the index of ``value`` among sampled equal-count ranges.
+
+    The number of ranges follows the row count (about ``rows_per_bucket``
+    rows each, at most ``max_buckets``), so the ranges hold about equally
+    many rows whatever the value distribution and bound the rows of any
+    window partition (except for a single value repeated very often). The
+    boundaries are a bounded list from one approximate-quantile pass; rows
+    are placed by binary search (Spark ML ``Bucketizer``). The index never
+    decreases as the value grows; NULL goes last. A table small enough for
+    one range gets the constant 0 and no extra pass.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    count = min(max_buckets, max(1, -(-df.count() // rows_per_bucket)))
+    if count == 1:
+        return df.withColumn(name, F.lit(0.0))
+    bounds = sorted(set(quantile_boundaries(df, value, count, 1.0 / (4 * count))))
+    splits = [float("-inf"), *bounds, float("inf")]
+    staged = df.withColumn("__qv", as_column(value).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="__qv", outputCol=name,
+                          handleInvalid="keep").transform(staged)
+    return bucketed.drop("__qv")
+
+
 def quantile_boundaries(df: DataFrame, value: str | Column, count: int,
                         relative_error: float = 0.001) -> list[float]:
     """About ``count`` approximate quantiles of ``value`` (a bounded list)."""

@@ -14,9 +14,9 @@ from ledgerlens.operators.duplicates import duplicate_extras, exact_copies
 from ledgerlens.operators.groups import group_min_max, with_group_values
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.sketches import approx_distinct_by_group, top_totals
-from ledgerlens.operators.timeparts import utc_day_number, utc_hour_number, utc_month
+from ledgerlens.operators.timeparts import utc_month
 from ledgerlens.operators.windows import (number_rows, quantile_boundaries, range_bucket,
-                                          rank_and_average, running_total)
+                                          rank_and_average, running_total, with_quantile_bucket)
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import INTERNET_SALES, PRODUCTS, read_table, table_path
 
@@ -25,6 +25,8 @@ SALE_ORDER = (asc("order_date"), asc("sales_order_number"), asc("sales_order_lin
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 TRACKING_LIMIT = 25
 RANK_RANGES = 256
+# Rows per equal-count range of the order time used to split running totals.
+ROWS_PER_TIME_RANGE = 2_000_000
 # Group tables up to this many rows (one per product) are broadcast to the sale rows.
 PRODUCT_BROADCAST_ROWS = 1_000_000
 
@@ -155,11 +157,19 @@ FROM internet_sales
 """
 
 
-def customer_running_sales(sales: DataFrame) -> DataFrame:
+def _time_ranges(staged: DataFrame, rows_per_range: int) -> DataFrame:
+    """Adds ``__tr``: ranges of the order timestamp holding about equal row counts."""
+    return with_quantile_bucket(staged, F.unix_micros("order_date"), "__tr", rows_per_range)
+
+
+def customer_running_sales(sales: DataFrame,
+                           rows_per_range: int = ROWS_PER_TIME_RANGE) -> DataFrame:
     staged = sales.select(*LINE_KEY, "customer_key", "order_date", "loaded_at", "sales_amount")
-    # Per customer, days of the order date bound each window partition.
-    out = running_total(staged, "sales_amount", SALE_ORDER, ["customer_key"],
-                        buckets=[utc_day_number("order_date")], name="running_sales")
+    # Per customer, equal-count ranges of the order time bound each window
+    # partition; a customer with a large share of rows spans many ranges.
+    out = running_total(_time_ranges(staged, rows_per_range), "sales_amount", SALE_ORDER,
+                        ["customer_key"],
+                        buckets=[F.col("__tr")], name="running_sales")
     return out.select(*LINE_KEY, "customer_key", "order_date", "loaded_at", "running_sales")
 
 
@@ -177,12 +187,13 @@ FROM internet_sales
 """
 
 
-def global_running_sales(sales: DataFrame) -> DataFrame:
+def global_running_sales(sales: DataFrame,
+                         rows_per_range: int = ROWS_PER_TIME_RANGE) -> DataFrame:
     staged = sales.select(*LINE_KEY, "order_date", "loaded_at", "sales_amount")
-    # Table-wide: hours bound the row windows, days bound the hour prefix.
-    out = running_total(staged, "sales_amount", SALE_ORDER,
-                        buckets=[utc_hour_number("order_date"), utc_day_number("order_date")],
-                        name="running_sales")
+    # Table-wide: equal-count ranges of the order time bound the row windows;
+    # the prefix over the range totals is one small partition.
+    out = running_total(_time_ranges(staged, rows_per_range), "sales_amount", SALE_ORDER,
+                        buckets=[F.col("__tr")], name="running_sales")
     return out.select(*LINE_KEY, "order_date", "loaded_at", "running_sales")
 
 

@@ -60,3 +60,13 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(query(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (s.customer_running_sales, s.CUSTOMER_RUNNING_SALES_SQL),
+    (s.global_running_sales, s.GLOBAL_RUNNING_SALES_SQL),
+], ids=["customer", "global"])
+def test_running_sales_over_many_time_ranges(spark, data_root, folder_name, job, sql):
+    folder = f"{data_root}/{folder_name}"
+    assert_same(job(s.read_sales(spark, folder), rows_per_range=700), folder, sql)
