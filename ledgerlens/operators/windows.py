@@ -179,15 +179,17 @@ def with_quantile_bucket(df: DataFrame, value: str | Column, name: str,
     """
     from pyspark.ml.feature import Bucketizer
 
+    v = as_column(value)
     count = min(max_buckets, max(1, -(-df.count() // rows_per_bucket)))
     if count == 1:
-        return df.withColumn(name, F.lit(0.0))
-    bounds = sorted(set(quantile_boundaries(df, value, count, 1.0 / (4 * count))))
+        return df.withColumn(name, F.when(v.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
+    bounds = sorted(set(quantile_boundaries(df, v, count, 1.0 / (4 * count))))
     splits = [float("-inf"), *bounds, float("inf")]
-    staged = df.withColumn("__qv", as_column(value).cast("double"))
+    staged = df.withColumn("__qv", v.cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="__qv", outputCol=name,
                           handleInvalid="keep").transform(staged)
-    return bucketed.drop("__qv")
+    last = F.lit(float(len(splits)))
+    return bucketed.withColumn(name, F.coalesce(F.col(name), last)).drop("__qv")
 
 
 def quantile_boundaries(df: DataFrame, value: str | Column, count: int,

@@ -15,8 +15,8 @@ from ledgerlens.operators.groups import group_min_max, with_group_values
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.sketches import approx_distinct_by_group, top_totals
 from ledgerlens.operators.timeparts import utc_month
-from ledgerlens.operators.windows import (number_rows, quantile_boundaries, range_bucket,
-                                          rank_and_average, running_total, with_quantile_bucket)
+from ledgerlens.operators.windows import (number_rows, rank_and_average, running_total,
+                                          with_quantile_bucket)
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import INTERNET_SALES, PRODUCTS, read_table, table_path
 
@@ -24,7 +24,8 @@ SALE_ORDER = (asc("order_date"), asc("sales_order_number"), asc("sales_order_lin
               asc("loaded_at"))
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 TRACKING_LIMIT = 25
-RANK_RANGES = 256
+# Customers per equal-count profit range of the ranking over all customers.
+ROWS_PER_RANK_RANGE = 2_000_000
 # Rows per equal-count range of the order time used to split running totals.
 ROWS_PER_TIME_RANGE = 2_000_000
 # Group tables up to this many rows (one per product) are broadcast to the sale rows.
@@ -245,14 +246,14 @@ def customer_profit_rank(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder).where(F.col("customer_key").isNotNull())
     totals = sales.groupBy("customer_key").agg(
         F.sum(row_profit()).cast("decimal(30,4)").alias("total_profit"))
-    # Materialised once: read by the boundary sampling and by the ranking.
+    # Materialised once: read by the count, the range sampling and the ranking.
     checkpoint_root(spark)
     totals = totals.checkpoint(eager=True)
-    # Ranges of profit (largest first) bound each window partition of the ranking.
-    bounds = quantile_boundaries(totals, -F.col("total_profit"), RANK_RANGES)
-    bucket = range_bucket(-F.col("total_profit").cast("double"), bounds)
+    # Equal-count ranges of profit (largest first, NULL last) bound each
+    # window partition of the ranking over all customers.
+    ranged = with_quantile_bucket(totals, -F.col("total_profit"), "__pr", ROWS_PER_RANK_RANGE)
     order = (desc("total_profit", nulls_last=True), asc("customer_key"))
-    return number_rows(totals, order, buckets=[bucket], name="profit_rank").select(
+    return number_rows(ranged, order, buckets=[F.col("__pr")], name="profit_rank").select(
         "customer_key", "total_profit", "profit_rank")
 
 

@@ -244,3 +244,16 @@ def test_running_total_null_group_under_sort_merge_join(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10, 10_000])
+def test_quantile_buckets_rank_like_one_window(spark, rows_per_bucket):
+    from ledgerlens.operators.windows import with_quantile_bucket
+    rng = random.Random(9)
+    rows = [(i, None if rng.random() < 0.1 else D(rng.randint(-300, 300))) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, p decimal(30,4)")
+    ranged = with_quantile_bucket(df, -F.col("p"), "b", rows_per_bucket)
+    order = [desc("p", nulls_last=True), asc("id")]
+    got = {r.id: r.n for r in number_rows(ranged, order, buckets=[F.col("b")], name="n").collect()}
+    w = Window.orderBy(F.col("p").desc_nulls_last(), F.col("id"))
+    assert got == {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
