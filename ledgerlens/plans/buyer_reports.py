@@ -10,11 +10,12 @@ from ledgerlens.operators.duplicates import duplicate_extras, duplicate_members
 from ledgerlens.operators.groups import group_min_max
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.sketches import approx_quantiles_by_group
-from ledgerlens.operators.windows import rank_and_average, top_n_per_group
+from ledgerlens.operators.windows import rank_and_average, top_n_per_group, with_quantile_bucket
 from ledgerlens.sources import PROSPECTIVE_BUYERS, read_table, table_path
 
 NAME_FUNCTION = "reports.full_name"
-KEY_RANGE = 4096
+# Rows per equal-count range of buyer keys splitting one income of one group.
+ROWS_PER_KEY_RANGE = 1_000_000
 INCOME_ORDER = (desc("yearly_income", nulls_last=True), asc("prospective_buyer_key"))
 LISTED = ("prospective_buyer_key", "email_address", "first_name", "last_name")
 
@@ -27,10 +28,17 @@ def mail_key() -> F.Column:
     return F.lower(F.trim(F.col("email_address")))
 
 
-def income_bucket() -> F.Column:
-    """Never decreases along INCOME_ORDER: income (NULL last), then key range."""
-    return F.struct(F.col("yearly_income").isNull(), -F.col("yearly_income"),
-                    F.floor(F.col("prospective_buyer_key") / KEY_RANGE))
+def with_income_bucket(buyers: DataFrame) -> DataFrame:
+    """Adds ``__ib``, never decreasing along INCOME_ORDER.
+
+    Income (NULL last) first, as incomes come in few distinct steps, then
+    equal-count ranges of the buyer key, so one income of one occupation is
+    still split into bounded pieces.
+    """
+    ranged = with_quantile_bucket(buyers, F.col("prospective_buyer_key"), "__kr",
+                                  ROWS_PER_KEY_RANGE)
+    return ranged.withColumn("__ib", F.struct(F.col("yearly_income").isNull(),
+                                              -F.col("yearly_income"), F.col("__kr")))
 
 
 def buyer_duplicate_extras(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +83,8 @@ FROM prospective_buyers WHERE education IS NOT NULL GROUP BY education
 
 
 def income_rank(buyers: DataFrame, group: str) -> DataFrame:
-    return rank_and_average(buyers, [group], "yearly_income", INCOME_ORDER,
-                            "row_number", "avg_yearly_income", buckets=[income_bucket()])
+    return rank_and_average(with_income_bucket(buyers), [group], "yearly_income", INCOME_ORDER,
+                            "row_number", "avg_yearly_income", buckets=[F.col("__ib")])
 
 
 def buyer_income_rank(spark: SparkSession, folder: str) -> DataFrame:

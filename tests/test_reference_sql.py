@@ -70,3 +70,14 @@ def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
 def test_running_sales_over_many_time_ranges(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(s.read_sales(spark, folder), rows_per_range=700), folder, sql)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_rankings_over_many_ranges(spark, data_root, folder_name, monkeypatch):
+    folder = f"{data_root}/{folder_name}"
+    monkeypatch.setattr(b, "ROWS_PER_KEY_RANGE", 97)
+    monkeypatch.setattr(e, "ROWS_PER_RANGE", 23)
+    monkeypatch.setattr(s, "ROWS_PER_RANK_RANGE", 101)
+    assert_same(b.buyer_income_rank(spark, folder), folder, b.INCOME_RANK_PER_OCCUPATION_SQL)
+    assert_same(e.employee_pay_rank(spark, folder), folder, e.PAY_RANK_SQL)
+    assert_same(s.customer_profit_rank(spark, folder), folder, s.PROFIT_RANK_PER_CUSTOMER_SQL)
