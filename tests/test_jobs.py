@@ -310,3 +310,26 @@ def test_report_run_counts_match_reports(spark, sf0001, tmp_path):
 def test_decisions_schema(spark, odd):
     log = loading_jobs.load_user_batches(spark, odd)
     assert log.columns == list(batch_load.DECISION_COLUMNS)
+
+
+def test_buyer_import_rerun_replaces_outputs(spark, odd, tmp_path):
+    buyers = spark.read.parquet(f"{odd}/prospective_buyers.parquet")
+    root = str(tmp_path / "buyers")
+    first = loading_jobs.import_buyers(spark, buyers, root).count()
+    passed = spark.read.parquet(f"{root}/buyers").count()
+    second = loading_jobs.import_buyers(spark, buyers, root).count()
+    assert first == second
+    assert spark.read.parquet(f"{root}/buyers").count() == passed
+    assert passed + first == buyers.count()
+
+
+def test_merging_the_same_rows_again_changes_nothing(spark, odd, tmp_path):
+    from ledgerlens.sources import current_state
+    sales = spark.read.parquet(f"{odd}/internet_sales.parquet")
+    root = str(tmp_path / "current")
+    v1 = current_state.merge_into(spark, sales, root, loading_jobs.LINE_KEY, "loaded_at")
+    v2 = current_state.merge_into(spark, sales, root, loading_jobs.LINE_KEY, "loaded_at")
+    a = current_state.read_current(spark, root, v1)
+    b = current_state.read_current(spark, root, v2)
+    assert v2 == v1 + 1
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
