@@ -59,3 +59,33 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+SNAPSHOT_EVERY = 50
+
+
+def read_state(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+               epoch: int, every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Newest state per key as of the start of ``epoch``.
+
+    State is a per-epoch changelog in which every ``every``-th epoch holds a
+    complete snapshot (see ``state_to_write``), so only the epochs since
+    the last snapshot before ``epoch`` are read.
+    """
+    base = ((epoch - 1) // every) * every if epoch > 0 else 0
+    changes = (read_epochs(spark, path, schema)
+               .where((F.col("epoch") >= base) & (F.col("epoch") < epoch)))
+    return latest_per_key(changes, keys)
+
+
+def state_to_write(state: DataFrame, changes: DataFrame, keys: Sequence[str], epoch: int,
+                   every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """What epoch ``epoch`` stores: its changes, or on snapshot epochs all state.
+
+    ``state`` is the full state before the epoch (``read_state``) and
+    ``changes`` the keys the epoch changed, with their new values.
+    """
+    if epoch == 0 or epoch % every:
+        return changes
+    kept = state.join(changes.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(changes)

@@ -13,7 +13,8 @@ from ledgerlens.session import work_path
 from ledgerlens.sources import current_state
 from ledgerlens.sources.schemas import INTERNET_SALES
 from ledgerlens.sources.tables import table_path
-from ledgerlens.streaming.common import (epoch_writer, latest_per_key, read_epochs, read_stream,
+from ledgerlens.streaming.common import (SNAPSHOT_EVERY, epoch_writer, latest_per_key,
+                                         read_epochs, read_state, read_stream,
                                          run_until_caught_up)
 
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
@@ -170,15 +171,27 @@ def _continue_totals(rows: DataFrame, totals: DataFrame) -> tuple[DataFrame, Dat
     return out, new_totals
 
 
+def _totals_to_write(everything: DataFrame, new_totals: DataFrame, epoch_id: int,
+                     every: int) -> DataFrame:
+    """Changed totals, or every customer's total on snapshot epochs (NULL key one customer)."""
+    if epoch_id == 0 or epoch_id % every:
+        return new_totals
+    kept = (everything.withColumn("__ck", F.struct("customer_key"))
+            .join(new_totals.select(F.struct("customer_key").alias("__ck")), "__ck", "left_anti")
+            .drop("__ck"))
+    return kept.unionByName(new_totals)
+
+
 def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root: str,
-                                          max_files_per_trigger: int | None = None
-                                          ) -> DataFrame:
+                                          max_files_per_trigger: int | None = None,
+                                          snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Each customer's running sales in arrival order, one output row per input row.
 
-    Per-customer totals are a changelog written per micro-batch; epoch
-    ``e`` continues each customer from its newest total of an earlier
-    epoch and writes its rows and the customers' new totals to partitions
-    of its own, so a restart emits each row once. Rows are assumed to
+    Per-customer totals are a changelog written per micro-batch, with all
+    totals every ``snapshot_every`` epochs; epoch ``e`` continues each
+    customer from its newest total since the last snapshot and writes its
+    rows and the customers' new totals to partitions of its own, so a
+    restart emits each row once. Rows are assumed to
     arrive in ascending (loaded_at, sales_order_number, line).
     """
     sales = read_stream(spark, source, INTERNET_SALES, max_files_per_trigger).select(
@@ -187,14 +200,15 @@ def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root
 
     def extend(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
+        everything = read_state(session, totals_path, CUSTOMER_TOTAL_SCHEMA, ["customer_key"],
+                                epoch_id, snapshot_every)
         customers = batch.select(F.struct("customer_key").alias("__ck")).distinct()
-        earlier = (read_epochs(session, totals_path, CUSTOMER_TOTAL_SCHEMA)
-                   .where(F.col("epoch") < epoch_id)
-                   .withColumn("__ck", F.struct("customer_key"))
+        touched = (everything.withColumn("__ck", F.struct("customer_key"))
                    .join(customers, "__ck", "left_semi").drop("__ck"))
-        out, new_totals = _continue_totals(batch, latest_per_key(earlier, ["customer_key"]))
+        out, new_totals = _continue_totals(batch, touched)
         epoch_writer(rows_path)(out, epoch_id)
-        epoch_writer(totals_path)(new_totals, epoch_id)
+        stored = _totals_to_write(everything, new_totals, epoch_id, snapshot_every)
+        epoch_writer(totals_path)(stored, epoch_id)
 
     query = (sales.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(extend).trigger(availableNow=True).start())

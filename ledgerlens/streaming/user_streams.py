@@ -12,8 +12,9 @@ from ledgerlens.session import work_path
 from ledgerlens.sources import batch_load
 from ledgerlens.sources.schemas import USERS
 from ledgerlens.sources.tables import table_path
-from ledgerlens.streaming.common import (epoch_writer, latest_per_key, read_epochs, read_stream,
-                                         run_until_caught_up)
+from ledgerlens.streaming.common import (SNAPSHOT_EVERY, epoch_writer, latest_per_key,
+                                         read_epochs, read_state, read_stream,
+                                         run_until_caught_up, state_to_write)
 
 ARRIVAL_ORDER = ["received_at", "batch_id", "line_no"]
 
@@ -157,13 +158,15 @@ def _name_alerts(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def user_duplicate_alerts_stream(spark: SparkSession, source: str, root: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Arriving rows whose name an earlier row with a different id already used.
 
-    Per-name state is a changelog written per micro-batch (epoch ``e``
-    reads the newest entry per name from epochs before ``e``); alerts and
-    state of epoch ``e`` are written to their own partitions, so a replayed
-    micro-batch reproduces them exactly. Rows are assumed to arrive in
+    Per-name state is a changelog written per micro-batch with a full
+    snapshot every ``snapshot_every`` epochs (epoch ``e`` reads the newest
+    entry per name since the last snapshot); alerts and state of epoch
+    ``e`` are written to their own partitions, so a replayed micro-batch
+    reproduces them exactly. Rows are assumed to arrive in
     ascending (received_at, batch_id, line_no).
     """
     feed = (read_stream(spark, source, USERS, max_files_per_trigger)
@@ -173,13 +176,13 @@ def user_duplicate_alerts_stream(spark: SparkSession, source: str, root: str,
 
     def flag(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
+        everything = read_state(session, state_path, NAME_STATE_SCHEMA, ["user_name"], epoch_id,
+                                snapshot_every)
         names = batch.select("user_name").distinct()
-        earlier = (read_epochs(session, state_path, NAME_STATE_SCHEMA)
-                   .where(F.col("epoch") < epoch_id).join(names, "user_name", "left_semi"))
-        state = latest_per_key(earlier, ["user_name"])
-        alerts, new_state = _name_alerts(batch, state)
+        alerts, new_state = _name_alerts(batch, everything.join(names, "user_name", "left_semi"))
         epoch_writer(alerts_path)(alerts, epoch_id)
-        epoch_writer(state_path)(new_state, epoch_id)
+        stored = state_to_write(everything, new_state, ["user_name"], epoch_id, snapshot_every)
+        epoch_writer(state_path)(stored, epoch_id)
 
     query = (feed.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(flag).trigger(availableNow=True).start())

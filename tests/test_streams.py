@@ -114,3 +114,13 @@ def test_replayed_file_changes_nothing(spark, odd, arrivals, tmp_path):
     result = S.merge_corrections_stream(spark, str(source), str(tmp_path / "job"),
                                         max_files_per_trigger=1)
     assert_same(result, odd, loading_jobs.LATEST_LINE_VERSIONS_SQL)
+
+
+@pytest.mark.parametrize("job, sql, files", [
+    (S.customer_arrival_running_sales_stream, S.ARRIVAL_RUNNING_SALES_SQL, "sales"),
+    (U.user_duplicate_alerts_stream, U.NAME_REUSE_ALERTS_SQL, "users"),
+], ids=["arrival_running_sales", "name_alerts"])
+def test_state_snapshots_every_second_epoch(spark, odd, arrivals, tmp_path, job, sql, files):
+    def snapshotting(spark, source, root, max_files_per_trigger=None):
+        return job(spark, source, root, max_files_per_trigger, snapshot_every=2)
+    assert_same(_restarted(snapshotting, spark, arrivals[files], tmp_path), odd, sql)
