@@ -62,30 +62,34 @@ def user_first_seen_stream(spark: SparkSession, source: str, root: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each user name's first row in arrival order, emitted once.
 
-    The emitted names are a table written per micro-batch (epoch); that
-    table is the job's state. Micro-batch ``e`` takes the earliest row of
-    each name in the batch (a map-side combined aggregate), drops the names
-    emitted by epochs before ``e`` and writes the rest as epoch ``e``, so a
-    replayed micro-batch writes the same names again, not new ones.
+    A streaming aggregate keeps, per name in Spark's checkpointed state
+    store, the earliest row tagged with the micro-batch that delivered it
+    (``current_timestamp()`` is the micro-batch time, logged and reused on
+    replay) and the latest micro-batch that touched the name. A name is
+    written only in the micro-batch where both tags agree, that is when it
+    first arrived; later arrivals update the state but emit nothing. Sink
+    writes are per epoch, so a restart emits no name twice.
     """
-    feed = read_stream(spark, source, USERS, max_files_per_trigger).where(
-        F.col("user_name").isNotNull())
+    feed = (read_stream(spark, source, USERS, max_files_per_trigger)
+            .where(F.col("user_name").isNotNull())
+            .withColumn("seen_at", F.current_timestamp()))
+    firsts = feed.groupBy("user_name").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "user_id", "seen_at")).alias("f"),
+        F.max("seen_at").alias("touched_at"))
     names_path = f"{root}/names"
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        first = F.min(F.struct(*ARRIVAL_ORDER, "user_id"))
-        firsts = batch.groupBy("user_name").agg(first.alias("f")).select(
+        fresh = batch.where(F.col("f.seen_at") == F.col("touched_at")).select(
             "user_name", "f.user_id", "f.batch_id", "f.line_no")
-        earlier = (read_epochs(session, names_path, FIRST_SEEN_SCHEMA)
-                   .where(F.col("epoch") < epoch_id).select("user_name"))
-        fresh = firsts.join(earlier, "user_name", "left_anti")
         epoch_writer(names_path)(fresh, epoch_id)
 
-    query = (feed.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+    query = (firsts.writeStream.outputMode("update")
+             .option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(emit).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_epochs(spark, names_path, FIRST_SEEN_SCHEMA).drop("epoch")
+    # Two micro-batches sharing one millisecond would both write a name; the
+    # rows are identical, so one per name is kept.
+    return latest_per_key(read_epochs(spark, names_path, FIRST_SEEN_SCHEMA), ["user_name"])
 
 
 def stream_user_first_seen(spark: SparkSession, folder: str) -> DataFrame:
