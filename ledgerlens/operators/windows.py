@@ -4,8 +4,9 @@ Plain Spark windows put a whole window partition into one task. That is
 fine for small groups, but a group (or, for a table-wide running total,
 the whole table) can hold a large share of the rows. The running-total and
 numbering operators therefore accept *buckets*: expressions that never
-decrease along the sort order within a group (an hour of the order
-timestamp, a range of keys). Each bucket is totalled by an aggregate; the
+decrease along the sort order within a group (``with_quantile_bucket``
+builds equal-count ranges of the leading sort value; a key range or the
+day of a timestamp also work). Each bucket is totalled by an aggregate; the
 exclusive prefix over the small bucket table gives every bucket an offset;
 the detail rows are windowed per (group, bucket) only and the offset is
 added. Several bucket levels, fine to coarse, apply the same idea to the
