@@ -68,6 +68,24 @@ def accepted_users(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_rows(spark, feed, table)
 
 
+def user_batch_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of rejected load batches that break a rule, and which rules.
+
+    Judges the whole feed as the batch load does (same order, same rules,
+    nothing written): one row per distinct line of a rejected batch that
+    breaks at least one rule, with its user_id and one flag per rule. Lines
+    of a rejected batch that break nothing are not listed.
+    """
+    feed = read_table(spark, table_path(folder, "users"), schema=USERS)
+    lines = feed.dropDuplicates(["batch_id", "line_no"])
+    nothing_stored = spark.createDataFrame(
+        [], "user_id bigint, batch_id bigint, received_at timestamp")
+    verdicts = batch_load.line_verdicts(lines, nothing_stored)
+    broken = F.col("primary_key") | F.col("not_null") | F.col("max_length")
+    return verdicts.where(~F.col("accepted") & broken).select(
+        "batch_id", "line_no", "user_id", "primary_key", "not_null", "max_length")
+
+
 def quarantine_buyers(buyers: DataFrame) -> DataFrame:
     """Every buyer row with the first failing reason, NULL when the row passes."""
     key = "prospective_buyer_key"

@@ -57,16 +57,18 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def decide_batches(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Decide every batch of ``lines`` given ``prior`` accepted rows.
+def line_verdicts(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Decide every batch of ``lines`` given ``prior`` accepted rows, line by line.
 
     ``lines``: distinct feed rows of the batches to decide. ``prior``: rows
     (``user_id, batch_id, received_at``) of batches accepted before.
-    Returns one row per batch with the ``DECISION_COLUMNS``.
+    Returns one row per line: ``batch_id, line_no, received_at, user_id``,
+    the rules it breaks (``primary_key``, ``not_null``, ``max_length``) and
+    whether its batch is ``accepted``.
     """
     flagged = with_group_values(lines, ["batch_id", "user_id"], {"__n": F.count(F.lit(1))})
     flagged = flagged.select(
-        "batch_id", "received_at", "user_id",
+        "batch_id", "line_no", "received_at", "user_id",
         (F.col("user_id").isNull() | (F.col("__n") > 1)).alias("own_key"),
         F.col("user_name").isNull().alias("no_name"),
         (over_length("user_name", NAME_LIMIT) | over_length("email", EMAIL_LIMIT)).alias("too_long"))
@@ -113,15 +115,24 @@ def decide_batches(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -
     per_row = (flagged.join(taken, "user_id", "left")
                .withColumn("key_bad", F.col("own_key")
                            | F.coalesce(F.col("first_o") < _order(), F.lit(False))))
-    return (per_row.groupBy("batch_id").agg(
+    return (per_row.join(accepted, "batch_id", "left")
+            .select("batch_id", "line_no", "received_at", "user_id",
+                    F.col("key_bad").alias("primary_key"), F.col("no_name").alias("not_null"),
+                    F.col("too_long").alias("max_length"),
+                    F.coalesce("accepted", F.lit(False)).alias("accepted")))
+
+
+def decide_batches(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """One row per batch of ``lines`` with the ``DECISION_COLUMNS`` (see ``line_verdicts``)."""
+    verdicts = line_verdicts(lines, prior, max_rounds)
+    return (verdicts.groupBy("batch_id").agg(
                 F.min("received_at").alias("received_at"),
                 F.count(F.lit(1)).alias("row_count"),
-                F.count_if("key_bad").alias("primary_key_violations"),
-                F.count_if("no_name").alias("not_null_violations"),
-                F.count_if("too_long").alias("max_length_violations"))
-            .join(accepted, "batch_id", "left")
-            .select("batch_id", "received_at", "row_count",
-                    F.coalesce("accepted", F.lit(False)).alias("accepted"),
+                F.max("accepted").alias("accepted"),
+                F.count_if("primary_key").alias("primary_key_violations"),
+                F.count_if("not_null").alias("not_null_violations"),
+                F.count_if("max_length").alias("max_length_violations"))
+            .select("batch_id", "received_at", "row_count", "accepted",
                     *[F.col(c).cast("long").alias(c) for c in DECISION_COLUMNS[4:]]))
 
 

@@ -333,3 +333,12 @@ def test_merging_the_same_rows_again_changes_nothing(spark, odd, tmp_path):
     b = current_state.read_current(spark, root, v2)
     assert v2 == v1 + 1
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_batch_rejection_lines_follow_sequential_rules(spark, data_root, folder_name):
+    from tests.sequential_load import sequential_rejected_lines
+    folder = f"{data_root}/{folder_name}"
+    got = {(r.batch_id, r.line_no): (r.user_id, r.primary_key, r.not_null, r.max_length)
+           for r in loading_jobs.user_batch_rejections(spark, folder).collect()}
+    assert got == sequential_rejected_lines(pd.read_parquet(f"{folder}/users.parquet"))
