@@ -37,7 +37,7 @@ from ledgerlens.llm.storage import stored
 
 ANCHOR_BYTES = 64
 SHALLOW_BYTES = 32
-GROUP_RUNS = 256
+GROUP_RUNS = 1000  # runs of one anchor that are sorted together
 BATCH_RUN_BYTES = 1 << 21
 _POSITION = np.uint64((1 << 32) - 1)
 
@@ -259,7 +259,15 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
         if width == 1 or large.isEmpty():
             break
         width //= 2
-        edges = stored(large.mapInArrow(partial(_halves, length=length, width=width), _TEXT_RUN), "narrowed-edges")
+        halves = stored(large.mapInArrow(partial(_halves, length=length, width=width), _TEXT_RUN), "run-halves")
+        # Equal halves repeat as a whole; one of them goes on to stand for all.
+        copies = halves.groupBy("anchor", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_key", "start")).alias("first")).where("n > 1")
+        marked = halves.join(copies.hint("merge"), ["anchor", "whole"], "left")
+        found.append(marked.where("n > 1 and single").select(*place))
+        edges = stored(marked.where(F.col("n").isNull() | (F.col("first") == F.struct("doc_key", "start")))
+                       .withColumn("single", F.col("single") & F.col("n").isNull()).select(*halves.columns),
+                       "narrowed-edges")
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
