@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bytetext import Texts, mix, range_hashes, slices
@@ -29,6 +29,7 @@ from ledgerlens.operators.graph import connected_components
 
 COLLECTIONS = 12  # on each side; a pair at 0.85 shares no table about once in 20,000
 HASHES = 3  # minhashes in each collection
+CENTRE_ORDERS = 4  # orders that pick the member of a key that others are first compared with
 SKETCH_SLACK = 0.25  # about six standard errors of the similarity estimated from all minhashes
 
 _SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, left array<long>, right array<long>, sketch binary"
@@ -123,7 +124,7 @@ def _sets(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """``key, node`` for every table key that several classes share.
+    """``key, node, size`` for every table key that several classes share.
 
     Entries of a collection that no other class has are dropped before the two
     sides are combined, so a document unlike all others yields no table key.
@@ -140,7 +141,9 @@ def _table_keys(classes: DataFrame) -> DataFrame:
             .select("node", "l", F.explode("right").alias("r"))
             .select("node", F.xxhash64("l", "r").alias("key")))
     several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return stored(keys.join(several.hint("merge"), "key").select("key", "node"), "table-keys")
+    sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("size"))
+    return stored(keys.join(several.hint("merge"), "key").select("key", "node").join(sizes.hint("merge"), "node"),
+                  "table-keys")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -187,15 +190,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      .dropDuplicates(["node", *same_set]), "set-classes")
     keys = _table_keys(classes)
 
-    centres = keys.groupBy("key").agg(F.min("node").alias("a"))
-    stars = keys.join(centres.hint("merge"), "key").where("a < node").select(
-        "a", F.col("node").alias("b")).distinct()
+    # A few orders of the nodes make few centres, so that most pairs recur under many keys.
+    order = F.xxhash64("node", F.pmod("key", F.lit(CENTRE_ORDERS)))
+    centres = keys.groupBy("key").agg(F.min_by("node", order).alias("a"), F.min_by("size", order).alias("size_a"))
+    stars = _ordered_pairs(keys.join(centres.hint("merge"), "key").withColumnRenamed("node", "b").where(
+        (F.col("a") != F.col("b")) & _sizes_allow("size", "size_a", percent)))
     texts = docs.select("doc_id", "text")
     links = _confirmed(stored(stars, "first-pairs"), classes, texts, words, percent)
     nodes = classes.select("node").distinct()
     groups = stored(_components(links, nodes), "first-groups")
 
-    rest = _pairs_across(keys, groups)
+    rest = _pairs_across(keys, groups, percent)
     links = links.unionByName(_confirmed(stored(rest, "other-pairs"), classes, texts, words, percent))
     # Rows that repeat an id with other words tie their classes together.
     same_id = linkable.join(copies.hint("merge"), same_set).where("doc_id <> node").select(
@@ -210,7 +215,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _pairs_across(keys: DataFrame, groups: DataFrame) -> DataFrame:
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough: at best one holds the other."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _pairs_across(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs under one key whose ends are in different groups, each pair once.
 
     Only members outside a key's largest group look for partners, so a large
@@ -222,10 +236,10 @@ def _pairs_across(keys: DataFrame, groups: DataFrame) -> DataFrame:
     largest = (member.groupBy("key", "component").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
     outside = member.join(largest.hint("merge"), "key").where("component <> largest").select(
-        "key", "largest", F.col("node").alias("b"), F.col("component").alias("component_b"))
+        "key", "largest", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("size").alias("size_b"))
     pairs = outside.join(member.withColumnRenamed("node", "a").hint("merge"), "key").where(
-        "component <> component_b and (component = largest or a < b)")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.expr("component <> component_b and (component = largest or a < b)") & _sizes_allow("size", "size_b", percent))
+    return _ordered_pairs(pairs)
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
