@@ -38,7 +38,7 @@ from ledgerlens.llm.storage import stored
 ANCHOR_BYTES = 64
 SHALLOW_BYTES = 32
 GROUP_RUNS = 1000  # runs of one anchor that are sorted together
-BATCH_RUN_BYTES = 1 << 21
+BATCH_RUN_BYTES = 1 << 19
 _POSITION = np.uint64((1 << 32) - 1)
 
 _RUN = "doc_key long, start int, windows int, lead int, anchor long, whole long"
