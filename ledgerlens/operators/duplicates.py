@@ -19,8 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.groups import broadcast_if_small
 from ledgerlens.operators.ordering import Sort, as_column, ordering_struct
 
+SHARED_KEYS_BROADCAST = 1_000_000
+
 
 def _with_keys(df: DataFrame, keys: Sequence[str | Column],
                collation: str | None = None) -> tuple[DataFrame, list[str]]:
@@ -57,10 +60,10 @@ def duplicate_extras(df: DataFrame, keys: Sequence[str | Column], order: Sequenc
     result has as many rows as the input minus its number of distinct keys.
 
     Plan: the first order key of each group is an aggregate of small rows
-    (combined map-side), joined back on the group key. Rows are numbered
-    only among rows with equal group and order key (copies), which the
-    join's partitioning by group already clusters; a row is returned when
-    it sorts after the group's first key or is a second or later copy.
+    (combined map-side). Rows are matched with it, and numbered among their
+    copies, by group and order key together, so a large group spreads over
+    tasks; a row is returned when it isn't its group's first or is a second or
+    later copy of it.
     """
     cols = df.columns
     keyed, names = _with_keys(df, keys, collation)
@@ -68,10 +71,10 @@ def duplicate_extras(df: DataFrame, keys: Sequence[str | Column], order: Sequenc
         for n in names:
             keyed = keyed.where(F.col(n).isNotNull())
     keyed = keyed.withColumns({"__gk": F.struct(*names), "__o": ordering_struct(keyed, order)})
-    firsts = keyed.groupBy("__gk").agg(F.min("__o").alias("__fo"))
-    joined = keyed.join(firsts, "__gk")
+    firsts = keyed.groupBy("__gk").agg(F.min("__o").alias("__o")).withColumn("__first", F.lit(True))
+    joined = keyed.join(firsts, ["__gk", "__o"], "left")
     copy = F.row_number().over(Window.partitionBy("__gk", "__o").orderBy("__o"))
-    keep = (F.col("__o") > F.col("__fo")) | (F.col("__n") > 1)
+    keep = F.col("__first").isNull() | (F.col("__n") > 1)
     return joined.withColumn("__n", copy).where(keep).select(*cols)
 
 
@@ -82,7 +85,9 @@ def duplicate_members(df: DataFrame, keys: Sequence[str | Column], id_col: str,
     Each qualifying input row is returned once per occurrence, with the
     input columns unchanged. A key qualifies exactly when its smallest and
     largest id differ, so only one small row per repeated key is joined back.
-    ``collation`` compares string keys under that collation.
+    ``collation`` compares string keys under that collation. Up to
+    ``SHARED_KEYS_BROADCAST`` repeated keys are broadcast, so that the rows of a
+    frequent key stay where they are.
     """
     cols = df.columns
     keyed, names = _with_keys(df, keys, collation)
@@ -92,6 +97,7 @@ def duplicate_members(df: DataFrame, keys: Sequence[str | Column], id_col: str,
     shared = (base.groupBy(*names)
               .agg((F.min(id_col) != F.max(id_col)).alias("__shared"))
               .where("__shared").select(*names))
+    shared = broadcast_if_small(shared, SHARED_KEYS_BROADCAST)
     return base.join(shared, on=names, how="left_semi").select(*cols)
 
 

@@ -20,7 +20,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_tops(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_tops(edges: DataFrame) -> DataFrame:
     """Depth and top of each node's parent chain.
 
     ``edges`` has columns ``node`` (unique) and ``parent``. From each node,
@@ -38,7 +38,7 @@ def chain_tops(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                      F.col("p").isNull().alias("done")))
     state = _materialise(state)
     done_count = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         todo = state.where(~F.col("done"))
         target = state.select(F.col("node").alias("anc"), F.col("anc").alias("t_anc"),
                               F.col("dist").alias("t_dist"), F.col("done").alias("t_done"))
@@ -56,7 +56,7 @@ def chain_tops(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("done"), F.col("anc")).alias("top"))
 
 
-def ancestor_pairs(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """All (node, ancestor) pairs reachable through one or more parent links.
 
     ``edges`` has ``node`` and ``parent`` (both non-NULL, parent existing).
@@ -67,7 +67,7 @@ def ancestor_pairs(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     pairs = _materialise(edges.select("node", F.col("parent").alias("anc")).distinct())
     size = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         step = (pairs.alias("a").join(pairs.alias("b"), F.col("a.anc") == F.col("b.node"))
                 .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc")))
         pairs = _materialise(pairs.unionByName(step).distinct())
@@ -78,7 +78,7 @@ def ancestor_pairs(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return pairs
 
 
-def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph, labelled by smallest node.
 
     ``links`` has ``node`` and ``other`` (a node with ``other`` NULL is a
@@ -100,7 +100,7 @@ def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     parent = (nodes.join(first, "node", "left")
               .select("node", F.least("node", F.coalesce("m", "node")).alias("p")))
     parent = _materialise(parent)
-    for _ in range(max_rounds):
+    while True:
         ends = (sym.join(parent, "node")
                 .select(F.col("p").alias("pu"), F.col("other").alias("node"))
                 .join(parent, "node")

@@ -7,8 +7,6 @@ checkpoint directory) and returns the job's report as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ def run_user_batch_load(spark: SparkSession, feed: DataFrame, root: str,
     Runs one epoch: the batches not decided by earlier runs. Calling it
     again after a stop resumes at the first undecided batch.
     """
-    table = table or f"loaded_users_{uuid.uuid4().hex[:12]}"
+    table = table or batch_load.users_table_name(root)
     batch_load.create_users_table(spark, table, f"{root}/users")
     log_path = f"{root}/decisions"
     epoch = batch_load.next_epoch(spark, log_path)

@@ -25,6 +25,8 @@ epoch number; no batch is appended twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +39,28 @@ NAME_LIMIT = 30
 EMAIL_LIMIT = 50
 DECISION_COLUMNS = ("batch_id", "received_at", "row_count", "accepted",
                     "primary_key_violations", "not_null_violations", "max_length_violations")
+LOG_SCHEMA = ("batch_id long, received_at timestamp, row_count long, accepted boolean, primary_key_violations long, "
+              "not_null_violations long, max_length_violations long, epoch long")
+
+
+def users_table_name(root: str) -> str:
+    """The catalog name of the users table of job folder ``root``, the same on every run."""
+    return f"loaded_users_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def create_users_table(spark: SparkSession, name: str, location: str) -> None:
-    """The typed users table, partitioned by the load epoch that wrote each row."""
+    """The typed users table, partitioned by the load epoch that wrote each row.
+
+    Declared over existing files, it sees the partitions that they hold.
+    """
+    known = spark.catalog.tableExists(name)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} (
           user_id BIGINT, user_name VARCHAR({NAME_LIMIT}) NOT NULL, email VARCHAR({EMAIL_LIMIT}),
           batch_id BIGINT, line_no INT, received_at TIMESTAMP, load_epoch BIGINT)
         USING parquet PARTITIONED BY (load_epoch) LOCATION '{location}'""")
+    if not known and storage.exists(spark, location):
+        spark.catalog.recoverPartitions(name)
 
 
 def _order() -> F.Column:
@@ -57,7 +72,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def line_verdicts(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def line_verdicts(lines: DataFrame, prior: DataFrame) -> DataFrame:
     """Decide every batch of ``lines`` given ``prior`` accepted rows, line by line.
 
     ``lines``: distinct feed rows of the batches to decide. ``prior``: rows
@@ -86,9 +101,7 @@ def line_verdicts(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) ->
               .where(F.col("k") > 1).select("user_id"))
     contested = _materialise(ids.join(shared, "user_id", "left_semi"))
     status = _materialise(contested.select("batch_id", "o", "status").distinct())
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "U").isEmpty():
-            break
+    while not status.where(F.col("status") == "U").isEmpty():
         joined = contested.drop("status").join(status.select("batch_id", "status"), "batch_id")
         per_id = joined.groupBy("user_id").agg(
             F.min(F.when(F.col("status") == "A", F.col("o"))).alias("min_a"),
@@ -122,9 +135,9 @@ def line_verdicts(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) ->
                     F.coalesce("accepted", F.lit(False)).alias("accepted")))
 
 
-def decide_batches(lines: DataFrame, prior: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def decide_batches(lines: DataFrame, prior: DataFrame) -> DataFrame:
     """One row per batch of ``lines`` with the ``DECISION_COLUMNS`` (see ``line_verdicts``)."""
-    verdicts = line_verdicts(lines, prior, max_rounds)
+    verdicts = line_verdicts(lines, prior)
     return (verdicts.groupBy("batch_id").agg(
                 F.min("received_at").alias("received_at"),
                 F.count(F.lit(1)).alias("row_count"),
@@ -144,9 +157,9 @@ def load_epoch(spark: SparkSession, feed: DataFrame, table: str, log_path: str,
     ``load_epoch=epoch``) and the decisions to ``log_path`` (partition
     ``epoch=epoch``); returns this epoch's decisions.
     """
-    lines = feed.dropDuplicates(["batch_id", "line_no"])
+    lines = _materialise(feed.dropDuplicates(["batch_id", "line_no"]))
     if storage.committed_partitions(spark, log_path, "epoch"):
-        earlier = spark.read.parquet(log_path).where(F.col("epoch") < epoch).select("batch_id")
+        earlier = _read_log(spark, log_path).where(F.col("epoch") < epoch).select("batch_id")
         lines = lines.join(earlier, "batch_id", "left_anti")
     # Only stored ids that occur in the new batches can clash with them.
     prior = (spark.table(table).where(F.col("load_epoch") < epoch)
@@ -174,4 +187,11 @@ def next_epoch(spark: SparkSession, log_path: str) -> int:
 
 
 def decision_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(*DECISION_COLUMNS)
+    """All decisions so far; empty before the first one."""
+    if not storage.committed_partitions(spark, log_path, "epoch"):
+        return spark.createDataFrame([], LOG_SCHEMA).select(*DECISION_COLUMNS)
+    return _read_log(spark, log_path).select(*DECISION_COLUMNS)
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path)

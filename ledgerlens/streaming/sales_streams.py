@@ -84,43 +84,29 @@ def daily_sales_late_rows_stream(spark: SparkSession, source: str, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily on-time sales with late arrivals tallied separately.
 
-    On-time rows feed a daily aggregate under a watermark on the order
-    date: a day's state is dropped once no on-time row can still arrive for
-    it (rows reach the warehouse in loaded_at order, and an on-time row is
-    loaded at most two days after its order date). Late rows are counted
-    per micro-batch without any state. The final result joins both.
+    Each micro-batch adds its own part of every day it touches: the on-time
+    sum and both counts. The parts are added up on reading, so a row counts
+    however much later than its neighbours it arrives, and a replayed
+    micro-batch replaces its part.
     """
     sales = read_stream(spark, source, INTERNET_SALES, max_files_per_trigger)
-    on_time = (sales.where(~_is_late())
-               .withWatermark("order_date", f"{LATE_AFTER_SECONDS} seconds")
-               .groupBy(F.window("order_date", "1 day").alias("day"))
-               .agg(F.sum("sales_amount").alias("on_time_sales"),
-                    F.count(F.lit(1)).alias("on_time_rows"))
-               .select(utc_date(F.col("day.start")).alias("order_day"),
-                       "on_time_sales", "on_time_rows"))
-    q1 = (on_time.writeStream.outputMode("update")
-          .option("checkpointLocation", f"{root}/checkpoint_on_time")
-          .foreachBatch(epoch_writer(f"{root}/on_time"))
-          .trigger(availableNow=True).start())
-    late = sales.where(_is_late()).select(utc_date("order_date").alias("order_day"))
-    late_schema = T.StructType([T.StructField("order_day", T.DateType()),
-                                T.StructField("late_rows", T.LongType())])
+    money = INTERNET_SALES["sales_amount"].dataType
+    parts_schema = T.StructType([
+        T.StructField("order_day", T.DateType()), T.StructField("on_time_sales", T.DecimalType(38, money.scale)),
+        T.StructField("on_time_rows", T.LongType()), T.StructField("late_rows", T.LongType())])
 
     def tally(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("late_rows"))
-        epoch_writer(f"{root}/late")(counts, epoch_id)
-
-    q2 = (late.writeStream.option("checkpointLocation", f"{root}/checkpoint_late")
-          .foreachBatch(tally).trigger(availableNow=True).start())
-    run_until_caught_up(q1)
-    run_until_caught_up(q2)
-    days = latest_per_key(read_epochs(spark, f"{root}/on_time", on_time.schema), ["order_day"])
-    late_days = (read_epochs(spark, f"{root}/late", late_schema)
-                 .groupBy("order_day").agg(F.sum("late_rows").alias("late_rows")))
-    return (days.join(late_days, "order_day", "full_outer")
-            .select("order_day", "on_time_sales",
-                    F.coalesce("on_time_rows", F.lit(0)).cast("long").alias("on_time_rows"),
-                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
+        late = _is_late()
+        parts = batch.groupBy(utc_date("order_date").alias("order_day")).agg(
+            F.sum(F.when(~late, F.col("sales_amount"))).cast(parts_schema["on_time_sales"].dataType).alias("on_time_sales"),
+            F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows"))
+        epoch_writer(f"{root}/parts")(parts, epoch_id)
+
+    query = (sales.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(tally).trigger(availableNow=True).start())
+    run_until_caught_up(query)
+    return (read_epochs(spark, f"{root}/parts", parts_schema).groupBy("order_day")
+            .agg(*(F.sum(c).alias(c) for c in ("on_time_sales", "on_time_rows", "late_rows"))))
 
 
 def stream_daily_sales_late_rows(spark: SparkSession, folder: str) -> DataFrame:

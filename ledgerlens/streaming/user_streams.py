@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,20 +26,35 @@ def load_user_batches_stream(spark: SparkSession, source: str, root: str,
     Each micro-batch is one load epoch of the batch loader: batches already
     decided are skipped, the accepted ids of earlier epochs (read from the
     table) decide the new batches, accepted batches are appended and all
-    decisions logged, each in the epoch's own partition. A micro-batch
-    replayed after a restart rewrites exactly those partitions.
+    decisions logged, each in the epoch's own partition. The newest load batch
+    of a micro-batch may go on in the next one, so its lines are held back until
+    then, or until everything available has arrived. A micro-batch replayed
+    after a restart rewrites exactly its own partitions.
     """
-    table = table or f"streamed_users_{uuid.uuid4().hex[:12]}"
+    table = table or batch_load.users_table_name(root)
     batch_load.create_users_table(spark, table, f"{root}/users")
     log_path = f"{root}/decisions"
     feed = read_stream(spark, source, USERS, max_files_per_trigger)
+    arrival = F.struct(F.unix_micros("received_at").alias("at"), "batch_id")
 
+    def held(session: SparkSession, epoch_id: int) -> DataFrame:
+        return read_epochs(session, f"{root}/held", USERS).where(F.col("epoch") == epoch_id).select(*USERS.names)
+
+    # Stream epoch n is load epoch 2n; 2n + 1 closes what it held back at the end of a run.
     def load(batch: DataFrame, epoch_id: int) -> None:
-        batch_load.load_epoch(batch.sparkSession, batch, table, log_path, epoch_id)
+        session = batch.sparkSession
+        lines = batch.select(*USERS.names).unionByName(held(session, epoch_id - 1))
+        newest = lines.agg(F.max(arrival)).first()[0]
+        is_newest = F.lit(newest is not None) & (arrival == F.struct(*(F.lit(v).cast("long") for v in newest or (0, 0))))
+        epoch_writer(f"{root}/held")(lines.where(is_newest), epoch_id)
+        batch_load.load_epoch(session, lines.where(~is_newest), table, log_path, 2 * epoch_id)
 
     query = (feed.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(load).trigger(availableNow=True).start())
     run_until_caught_up(query)
+    last = read_epochs(spark, f"{root}/held", USERS).agg(F.max("epoch")).first()[0]
+    if last is not None:
+        batch_load.load_epoch(spark, held(spark, last), table, log_path, 2 * last + 1)
     return batch_load.decision_log(spark, log_path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import unicodedata
 
@@ -18,6 +19,7 @@ from ledgerlens.sources import batch_load
 from ledgerlens.sources.schemas import USERS
 from tests.compare import assert_same, duck
 from tests.sequential_load import sequential_decisions
+from tests.sign_ups import SIGN_UPS
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -126,15 +128,10 @@ def test_user_batch_load_resumes_without_repeating(spark, odd, tmp_path):
     assert again.count() == log.count() and spark.table(table).count() == stored.count()
 
 
-SEED = [(1, "Ada", "ada@example.com"), (2, "Bo", "bo@example.com"), (3, "Cy", "cy@example.com"),
-        (4, "Di", "di@example.com"), (5, "Ed", "ed@example.com"), (6, "Flo", "flo@example.com"),
-        (7, "Flo", "flo@example.com")]
-
-
 @pytest.mark.parametrize("batch, accepted, rule", [
     ([(8, "Gus", None)], True, None),
     ([(8, "g" * 30, "e" * 50)], True, None),
-    ([(7, "Gus", None)], False, "primary_key_violations"),
+    ([(34, "Gus", None)], False, "primary_key_violations"),
     ([(8, "Gus", None), (8, "Hal", None)], False, "primary_key_violations"),
     ([(None, "Gus", None)], False, "primary_key_violations"),
     ([(8, "Gus", None), (9, None, None)], False, "not_null_violations"),
@@ -142,15 +139,14 @@ SEED = [(1, "Ada", "ada@example.com"), (2, "Bo", "bo@example.com"), (3, "Cy", "c
     ([(8, "Gus", "e" * 51)], False, "max_length_violations"),
 ])
 def test_batch_append_whole_or_nothing(spark, tmp_path, batch, accepted, rule):
-    import datetime as dt
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    rows = [(u, n, e, 1, i + 1, t0) for i, (u, n, e) in enumerate(SEED)]
+    rows = [(u, n, e, 1, i + 1, t0) for i, (u, n, e) in enumerate(SIGN_UPS)]
     rows += [(u, n, e, 2, i + 1, t1) for i, (u, n, e) in enumerate(batch)]
     feed = spark.createDataFrame(rows, USERS)
     table, log = loading_jobs.run_user_batch_load(spark, feed, str(tmp_path / "t"))
     decision = {r.batch_id: r for r in log.collect()}
     assert decision[1].accepted and decision[2].accepted == accepted
-    assert spark.table(table).count() == 7 + (len(batch) if accepted else 0)
+    assert spark.table(table).count() == len(SIGN_UPS) + (len(batch) if accepted else 0)
     if rule:
         assert decision[2][rule] > 0
 
@@ -182,7 +178,6 @@ def test_sales_import_rerun_writes_each_valid_row_once(spark, odd, tmp_path):
 
 
 def test_merge_keeps_newest_and_ignores_older(spark, tmp_path):
-    import datetime as dt
     from ledgerlens.sources import current_state
     schema = "k string, line int, v int, loaded_at timestamp"
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
@@ -342,3 +337,31 @@ def test_batch_rejection_lines_follow_sequential_rules(spark, data_root, folder_
     got = {(r.batch_id, r.line_no): (r.user_id, r.primary_key, r.not_null, r.max_length)
            for r in loading_jobs.user_batch_rejections(spark, folder).collect()}
     assert got == sequential_rejected_lines(pd.read_parquet(f"{folder}/users.parquet"))
+
+
+def _feed(spark, batches):
+    """Sign-ups from lists of ids, one load batch a day."""
+    return spark.createDataFrame([
+        (i, "heron", None, day, line, dt.datetime(2024, 1, 1) + dt.timedelta(days=day))
+        for day, ids in batches.items() for line, i in enumerate(ids, 1)], USERS)
+
+
+def test_an_id_stays_taken_after_a_restart(spark, tmp_path):
+    """Also when the catalog has forgotten the table."""
+    root = str(tmp_path / "job")
+    table, _ = loading_jobs.run_user_batch_load(spark, _feed(spark, {1: [7]}), root)
+    again = _feed(spark, {1: [7], 2: [7], 3: [8]})
+    spark.sql(f"DROP TABLE {table}")
+    _, log = loading_jobs.run_user_batch_load(spark, again, root)
+    assert {r.batch_id: r.accepted for r in log.collect()} == {1: True, 2: False, 3: True}
+
+
+def test_a_long_chain_of_conflicts_is_decided_to_its_end(spark, tmp_path):
+    chain = {k: [k, k + 1] for k in range(1, 10)}
+    _, log = loading_jobs.run_user_batch_load(spark, _feed(spark, chain), str(tmp_path / "job"))
+    assert {r.batch_id: r.accepted for r in log.collect()} == {k: k % 2 == 1 for k in chain}
+
+
+def test_an_empty_feed_loads_nothing(spark, tmp_path):
+    _, log = loading_jobs.run_user_batch_load(spark, _feed(spark, {}), str(tmp_path / "job"))
+    assert log.count() == 0

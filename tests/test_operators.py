@@ -16,23 +16,18 @@ from ledgerlens.operators.groups import distinct_keys, group_min_max, with_group
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.windows import (number_rows, range_bucket, rank_and_average,
                                           running_total, top_n_per_group)
-
-SEED_USERS = [(1, "Ada", "ada@example.com"), (2, "Bo", "bo@example.com"),
-              (3, "Cy", "cy@example.com"), (4, "Di", "di@example.com"),
-              (5, "Ed", "ed@example.com"), (6, "Flo", "flo@example.com"),
-              (7, "Flo", "flo@example.com")]
-
+from tests.sign_ups import SIGN_UPS
 
 def ids(df, col="user_id"):
     return sorted((r[0] for r in df.select(col).collect()), key=lambda v: (v is not None, v))
 
 
 def test_planted_duplicate_two_readings(spark):
-    users = spark.createDataFrame(SEED_USERS, "user_id int, user_name string, email string")
+    users = spark.createDataFrame(SIGN_UPS, "user_id int, user_name string, email string")
     extras = duplicate_extras(users, [F.col("user_name")], [asc("user_id")])
     members = duplicate_members(users, [F.col("user_name")], "user_id")
-    assert ids(extras) == [7]
-    assert ids(members) == [6, 7]
+    assert ids(extras) == [55, 70]
+    assert ids(members) == [13, 55, 70]
     assert extras.columns == members.columns == ["user_id", "user_name", "email"]
 
 
@@ -192,7 +187,7 @@ def test_function_registered_twice_in_namespace(spark):
     one = spark.range(1).select(call(name).alias("Name"))
     assert one.schema.simpleString() == "struct<Name:string>"
     assert one.collect()[0].Name == "analyst"
-    users = spark.createDataFrame(SEED_USERS, "user_id int, user_name string, email string")
+    users = spark.createDataFrame(SIGN_UPS, "user_id int, user_name string, email string")
     assert {r.n for r in users.select(call(name).alias("n")).collect()} == {"analyst"}
     joined = define_function(spark, "checks_ns.joined", "STRING", "concat(a, b)",
                              [("a", "STRING"), ("b", "STRING")])

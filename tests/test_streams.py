@@ -8,14 +8,17 @@ resumes from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.plans import loading_jobs, sales_reports, user_reports
+from ledgerlens.sources.schemas import INTERNET_SALES, USERS
 from ledgerlens.streaming import sales_streams as S
 from ledgerlens.streaming import user_streams as U
 from tests.compare import assert_same
@@ -124,3 +127,33 @@ def test_state_snapshots_every_second_epoch(spark, odd, arrivals, tmp_path, job,
     def snapshotting(spark, source, root, max_files_per_trigger=None):
         return job(spark, source, root, max_files_per_trigger, snapshot_every=2)
     assert_same(_restarted(snapshotting, spark, arrivals[files], tmp_path), odd, sql)
+
+
+def _files(spark, rows, schema, folder):
+    """One Parquet file per list of rows, arriving in this order."""
+    folder.mkdir()
+    for k, part in enumerate(rows):
+        path = folder / f"part-{k}.parquet"
+        pq.write_table(spark.createDataFrame(part, schema).toArrow(), path)
+        os.utime(path, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
+    return str(folder)
+
+
+def test_a_load_batch_may_span_micro_batches(spark, tmp_path):
+    """The second half of batch 2 has a NULL id, so the whole batch is rejected."""
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    source = _files(spark, [
+        [(1, "heron", None, 1, 1, first), (2, "tern", None, 2, 1, later)],
+        [(None, "kestrel", None, 2, 2, later)]], USERS, tmp_path / "in")
+    log = U.load_user_batches_stream(spark, source, str(tmp_path / "job"), max_files_per_trigger=1)
+    assert {r.batch_id: (r.row_count, r.accepted) for r in log.collect()} == {1: (1, True), 2: (2, False)}
+
+
+def test_an_on_time_sale_counts_however_late_its_file(spark, tmp_path):
+    row = lambda order, hour: tuple(
+        {"sales_order_number": order, "sales_order_line_number": 1, "order_date": dt.datetime(2024, 3, hour),
+         "loaded_at": dt.datetime(2024, 3, hour, 5), "sales_amount": Decimal(10)}.get(n) for n in INTERNET_SALES.names)
+    source = _files(spark, [[row("a", 1), row("b", 20)], [row("c", 1), row("d", 5)]], INTERNET_SALES, tmp_path / "in")
+    days = S.daily_sales_late_rows_stream(spark, source, str(tmp_path / "job"), max_files_per_trigger=1).collect()
+    assert {r.order_day.day: (r.on_time_sales, r.on_time_rows, r.late_rows) for r in days} == {
+        1: (20, 2, 0), 5: (10, 1, 0), 20: (10, 1, 0)}

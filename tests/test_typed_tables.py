@@ -7,26 +7,24 @@ import uuid
 import pytest
 
 from ledgerlens.sources.typed_tables import Column, RejectedBatch, TableSpec, append_rows, create_table
+from tests.sign_ups import SIGN_UPS
 
 USERS = TableSpec((Column("user_id", "INT", False), Column("user_name", "VARCHAR(30)", False),
                    Column("email", "VARCHAR(50)")), primary_key=("user_id",))
 SCHEMA = "user_id int, user_name string, email string"
-SEED = [(1, "Ada", "ada@example.com"), (2, "Bo", "bo@example.com"), (3, "Cy", "cy@example.com"),
-        (4, "Di", "di@example.com"), (5, "Ed", "ed@example.com"), (6, "Flo", "flo@example.com"),
-        (7, "Flo", "flo@example.com")]
 
 
 def _fresh(spark, tmp_path):
     name = f"typed_users_{uuid.uuid4().hex[:8]}"
     create_table(spark, name, USERS, str(tmp_path / name))
-    append_rows(spark, spark.createDataFrame(SEED, SCHEMA), name, USERS)
+    append_rows(spark, spark.createDataFrame(SIGN_UPS, SCHEMA), name, USERS)
     return name
 
 
 @pytest.mark.parametrize("batch, rule", [
     ([(8, "Gus", None)], None),
     ([(8, "g" * 30, "e" * 50)], None),
-    ([(7, "Gus", None)], "primary_key"),
+    ([(34, "Gus", None)], "primary_key"),
     ([(8, "Gus", None), (8, "Hal", None)], "primary_key"),
     ([(None, "Gus", None)], "primary_key"),
     ([(8, "Gus", None), (9, None, None)], "not_null"),
@@ -38,12 +36,12 @@ def test_append_whole_or_nothing(spark, tmp_path, batch, rule):
     df = spark.createDataFrame(batch, SCHEMA)
     if rule is None:
         assert append_rows(spark, df, name, USERS) == len(batch)
-        assert spark.table(name).count() == 7 + len(batch)
+        assert spark.table(name).count() == len(SIGN_UPS) + len(batch)
     else:
         with pytest.raises(RejectedBatch) as err:
             append_rows(spark, df, name, USERS)
         assert err.value.violations[rule] > 0
-        assert spark.table(name).count() == 7
+        assert spark.table(name).count() == len(SIGN_UPS)
 
 
 def test_rules_without_a_key(spark):
