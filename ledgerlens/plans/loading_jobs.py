@@ -1,8 +1,9 @@
 """Loading jobs: validated batch loads, quarantining imports and upserts.
 
-Each job writes its tables below a folder it is given (or, for the
-``(spark, folder)`` entry points, a fresh folder under the session's
-checkpoint directory) and returns the job's report as a DataFrame.
+Each job writes its tables below its job folder and returns the job's report
+as a DataFrame. Running a job again with the same job folder resumes or
+replaces its earlier output; without one it takes a fresh folder under the
+session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.constraints import first_failing, over_length
 from ledgerlens.operators.groups import broadcast_if_small, with_group_values
 from ledgerlens.operators.timeparts import utc_month
-from ledgerlens.session import work_path
+from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources import batch_load, current_state
 from ledgerlens.sources.schemas import INTERNET_SALES, PRODUCTS, PROSPECTIVE_BUYERS, USERS
 from ledgerlens.sources.tables import read_table, table_path
@@ -40,10 +41,10 @@ def run_user_batch_load(spark: SparkSession, feed: DataFrame, root: str,
     return table, batch_load.decision_log(spark, log_path)
 
 
-def load_user_batches(spark: SparkSession, folder: str) -> DataFrame:
+def load_user_batches(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Load the whole sign-up feed batch by batch; one decision row per batch."""
     feed = read_table(spark, table_path(folder, "users"), schema=USERS)
-    _, log = run_user_batch_load(spark, feed, work_path(spark, "user_batches"))
+    _, log = run_user_batch_load(spark, feed, job_folder or work_path(spark, "user_batches"))
     return log
 
 
@@ -59,10 +60,10 @@ def accepted_rows(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame
             .select("user_id", "user_name", "email", "batch_id", "line_no"))
 
 
-def accepted_users(spark: SparkSession, folder: str) -> DataFrame:
+def accepted_users(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Contents of the users table after loading the whole feed."""
     feed = read_table(spark, table_path(folder, "users"), schema=USERS)
-    table, _ = run_user_batch_load(spark, feed, work_path(spark, "accepted_users"))
+    table, _ = run_user_batch_load(spark, feed, job_folder or work_path(spark, "accepted_users"))
     return accepted_rows(spark, feed, table)
 
 
@@ -105,8 +106,8 @@ def import_buyers(spark: SparkSession, buyers: DataFrame, root: str) -> DataFram
 
     Both outputs are replaced on every run. Returns the quarantine.
     """
-    checked = quarantine_buyers(buyers)
-    checked = checked.checkpoint(eager=True)
+    checkpoint_root(spark)
+    checked = quarantine_buyers(buyers).checkpoint(eager=True)
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
         f"{root}/buyers")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
@@ -114,11 +115,11 @@ def import_buyers(spark: SparkSession, buyers: DataFrame, root: str) -> DataFram
     return spark.read.parquet(f"{root}/quarantine").select("prospective_buyer_key", "reason")
 
 
-def load_prospective_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def load_prospective_buyers(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Import the buyer list, quarantining rows breaking key, not-null or length limits."""
     buyers = read_table(spark, table_path(folder, "prospective_buyers"),
                         schema=PROSPECTIVE_BUYERS)
-    return import_buyers(spark, buyers, work_path(spark, "prospective_buyers"))
+    return import_buyers(spark, buyers, job_folder or work_path(spark, "prospective_buyers"))
 
 
 BUYER_QUARANTINE_SQL = """
@@ -135,6 +136,49 @@ FROM c WHERE prospective_buyer_key IS NULL OR n > 1 OR first_name IS NULL
 """
 
 
+def consolidate_buyers(spark: SparkSession, buyers: DataFrame, root: str) -> DataFrame:
+    """One record per person in ``root/people``; ``root/key_map`` names the key kept for each key.
+
+    Rows with equal names (ignoring case and outer spaces) and birth date are
+    one person; a row that lacks any of the three stands alone. Each column
+    takes the person's first known value in key order. Both tables are
+    replaced on every run.
+    """
+    key = "prospective_buyer_key"
+    first, last = (F.lower(F.trim(F.col(c))) for c in ("first_name", "last_name"))
+    named = first.isNotNull() & last.isNotNull() & F.col("birth_date").isNotNull()
+    person = F.when(named, F.struct(first.alias("first"), last.alias("last"), F.col("birth_date").alias("born"),
+                                    F.lit(None).cast("long").alias("alone"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("first"), F.lit(None).cast("string").alias("last"),
+                 F.lit(None).cast("date").alias("born"), F.col(key).alias("alone")))
+    keyed = buyers.withColumn("person", person)
+    known = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col(key))).alias(c) for c in buyers.columns if c != key]
+    people = keyed.groupBy("person").agg(F.min(key).alias(key), *known, F.count("*").alias("source_rows"))
+    people.select(*buyers.columns, "source_rows").write.mode("overwrite").parquet(f"{root}/people")
+    (with_group_values(keyed.select(key, "person"), ["person"], {"kept_key": F.min(key)})
+     .select(key, "kept_key").write.mode("overwrite").parquet(f"{root}/key_map"))
+    return spark.read.parquet(f"{root}/people")
+
+
+def consolidate_prospective_buyers(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """The marketing list with one record per person, gaps filled from the person's other entries."""
+    buyers = read_table(spark, table_path(folder, "prospective_buyers"), schema=PROSPECTIVE_BUYERS)
+    return consolidate_buyers(spark, buyers, job_folder or work_path(spark, "buyer_consolidation"))
+
+
+ONE_RECORD_PER_PERSON_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN first_name IS NULL OR last_name IS NULL OR birth_date IS NULL
+                 THEN 'key ' || prospective_buyer_key
+                 ELSE 'name ' || lower(trim(first_name, ' ')) || chr(10) || lower(trim(last_name, ' ')) || chr(10)
+                      || birth_date END AS person
+  FROM prospective_buyers)
+SELECT min(prospective_buyer_key) AS prospective_buyer_key,
+       arg_min(COLUMNS(* EXCLUDE (prospective_buyer_key, person)), prospective_buyer_key), count(*) AS source_rows
+FROM p GROUP BY person
+"""
+
+
 def check_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale row with its first failing reason, NULL when valid."""
     known = broadcast_if_small(
@@ -155,23 +199,25 @@ def import_sales(spark: SparkSession, sales: DataFrame, products: DataFrame,
 
     The fact table (``root/fact``, partitioned by ``order_month``) and the
     quarantine (``root/quarantine``) are replaced on every run, so a rerun
-    after a stop leaves each valid row written once. Returns the quarantine.
+    after a stop leaves each valid row written once. A month is written by as
+    many tasks as its size calls for. Returns the quarantine.
     """
+    checkpoint_root(spark)
     checked = check_sales(sales, products).checkpoint(eager=True)
     (checked.where(F.col("reason").isNull()).drop("reason").distinct()
      .withColumn("order_month", utc_month("order_date"))
-     .repartition("order_month")
+     .hint("rebalance", F.col("order_month"))
      .write.mode("overwrite").partitionBy("order_month").parquet(f"{root}/fact"))
     (checked.where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
     return spark.read.parquet(f"{root}/quarantine").select(*LINE_KEY, "loaded_at", "reason")
 
 
-def load_internet_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_internet_sales(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Validate delivered sale rows into the fact table; returns the quarantine."""
     sales = read_table(spark, table_path(folder, "internet_sales"), schema=INTERNET_SALES)
     products = read_table(spark, table_path(folder, "products"), schema=PRODUCTS)
-    return import_sales(spark, sales, products, work_path(spark, "internet_sales"))
+    return import_sales(spark, sales, products, job_folder or work_path(spark, "internet_sales"))
 
 
 SALES_QUARANTINE_SQL = """
@@ -185,10 +231,10 @@ WHERE s.product_key IS NULL OR s.customer_key IS NULL
 """
 
 
-def merge_sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sales_corrections(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Upsert all delivered rows into a current-state table of order lines."""
     sales = read_table(spark, table_path(folder, "internet_sales"), schema=INTERNET_SALES)
-    root = work_path(spark, "sales_current")
+    root = job_folder or work_path(spark, "sales_current")
     version = current_state.merge_into(spark, sales, root, LINE_KEY, "loaded_at")
     return current_state.read_current(spark, root, version)
 

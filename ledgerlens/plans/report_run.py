@@ -46,6 +46,6 @@ def run_reports(spark: SparkSession, folder: str, out_root: str,
     return spark.createDataFrame(counts, SUMMARY)
 
 
-def analysis_report_run(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_report_run(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Run the seven analysis reports into fresh folders; their row counts."""
-    return run_reports(spark, folder, work_path(spark, "analysis_reports"))
+    return run_reports(spark, folder, job_folder or work_path(spark, "analysis_reports"))

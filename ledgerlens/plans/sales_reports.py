@@ -325,8 +325,13 @@ WHERE rn > 1
 
 
 def sales_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sale rows delivered more than once, identical in every column."""
-    return exact_copies(read_sales(spark, folder), [*LINE_KEY, "loaded_at"])
+    """Sale rows delivered more than once.
+
+    Rows of one order line with one loading time are copies of each other, so
+    the other columns are not read.
+    """
+    delivery = [*LINE_KEY, "loaded_at"]
+    return exact_copies(read_sales(spark, folder).select(*delivery), delivery)
 
 
 RESENT_ROWS_SQL = """

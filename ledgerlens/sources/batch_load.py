@@ -17,8 +17,8 @@ earliest open batch, and in practice all conflicts settle in a few rounds.
 
 Each load run (or streaming micro-batch) is an *epoch*: it writes its
 accepted rows to partition ``load_epoch=<e>`` of the users table and its
-decisions to partition ``epoch=<e>`` of the decision log, both with
-dynamic partition overwrite, and reads earlier state only from smaller
+decisions to partition ``epoch=<e>`` of the decision log, replacing that
+partition alone, and reads earlier state only from smaller
 epochs. A run that stopped half-way is simply run again with the same
 epoch number; no batch is appended twice.
 """
@@ -170,10 +170,11 @@ def load_epoch(spark: SparkSession, feed: DataFrame, table: str, log_path: str,
     decisions = _materialise(decide_batches(lines, prior))
     accepted_rows = (lines.join(decisions.where("accepted").select("batch_id"), "batch_id",
                                 "left_semi")
-                     .select("user_id", "user_name", "email", "batch_id", "line_no",
-                             "received_at", F.lit(epoch).cast("long").alias("load_epoch")))
-    (accepted_rows.sortWithinPartitions("received_at", "batch_id", "line_no")
-     .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+                     .select("user_id", "user_name", "email", "batch_id", "line_no", "received_at")
+                     .sortWithinPartitions("received_at", "batch_id", "line_no"))
+    # Naming the partition replaces it alone, also when no row was accepted.
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_epoch = {epoch}) SELECT * FROM {{rows}}",
+              rows=accepted_rows)
     (decisions.withColumn("epoch", F.lit(epoch).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(log_path))

@@ -40,10 +40,10 @@ def product_profit_totals_stream(spark: SparkSession, source: str, root: str,
     return latest_per_key(changes, ["product_key"])
 
 
-def stream_product_profit_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_profit_totals(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Each product's total profit, maintained as sale rows stream in."""
     return product_profit_totals_stream(spark, table_path(folder, "internet_sales"),
-                                        work_path(spark, "stream_product_profit"))
+                                        job_folder or work_path(spark, "stream_product_profit"))
 
 
 def merge_corrections_stream(spark: SparkSession, source: str, root: str,
@@ -69,10 +69,10 @@ def merge_corrections_stream(spark: SparkSession, source: str, root: str,
     return current
 
 
-def stream_merge_sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def stream_merge_sales_corrections(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Current state of every order line after streaming all sale rows."""
     return merge_corrections_stream(spark, table_path(folder, "internet_sales"),
-                                    work_path(spark, "stream_sales_current"))
+                                    job_folder or work_path(spark, "stream_sales_current"))
 
 
 def _is_late() -> F.Column:
@@ -109,10 +109,10 @@ def daily_sales_late_rows_stream(spark: SparkSession, source: str, root: str,
             .agg(*(F.sum(c).alias(c) for c in ("on_time_sales", "on_time_rows", "late_rows"))))
 
 
-def stream_daily_sales_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales_late_rows(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Daily on-time sales totals and late-row counts over the sale stream."""
     return daily_sales_late_rows_stream(spark, table_path(folder, "internet_sales"),
-                                        work_path(spark, "stream_daily_sales"))
+                                        job_folder or work_path(spark, "stream_daily_sales"))
 
 
 DAILY_SALES_LATE_ROWS_SQL = """
@@ -202,10 +202,10 @@ def customer_arrival_running_sales_stream(spark: SparkSession, source: str, root
     return read_epochs(spark, rows_path, ARRIVAL_RUNNING_SCHEMA).drop("epoch")
 
 
-def stream_customer_arrival_running_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_arrival_running_sales(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Running sales per customer in the order rows reach the warehouse."""
     return customer_arrival_running_sales_stream(
-        spark, table_path(folder, "internet_sales"), work_path(spark, "stream_arrival_sales"))
+        spark, table_path(folder, "internet_sales"), job_folder or work_path(spark, "stream_arrival_sales"))
 
 
 ARRIVAL_RUNNING_SALES_SQL = """

@@ -58,10 +58,10 @@ def load_user_batches_stream(spark: SparkSession, source: str, root: str,
     return batch_load.decision_log(spark, log_path)
 
 
-def stream_load_user_batches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_user_batches(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Decisions of the continuous, restart-safe batch load of the sign-up stream."""
     return load_user_batches_stream(spark, table_path(folder, "users"),
-                                    work_path(spark, "stream_user_batches"))
+                                    job_folder or work_path(spark, "stream_user_batches"))
 
 
 FIRST_SEEN_SCHEMA = T.StructType([
@@ -106,10 +106,10 @@ def user_first_seen_stream(spark: SparkSession, source: str, root: str,
     return latest_per_key(read_epochs(spark, names_path, FIRST_SEEN_SCHEMA), ["user_name"])
 
 
-def stream_user_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_first_seen(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Each user name with the first row that carried it."""
     return user_first_seen_stream(spark, table_path(folder, "users"),
-                                  work_path(spark, "stream_first_seen"))
+                                  job_folder or work_path(spark, "stream_first_seen"))
 
 
 FIRST_ROW_PER_NAME_SQL = """
@@ -208,10 +208,10 @@ def user_duplicate_alerts_stream(spark: SparkSession, source: str, root: str,
     return read_epochs(spark, alerts_path, ALERT_SCHEMA).drop("epoch")
 
 
-def stream_user_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_duplicate_alerts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Sign-ups reusing a name already used by an earlier row of another id."""
     return user_duplicate_alerts_stream(spark, table_path(folder, "users"),
-                                        work_path(spark, "stream_name_alerts"))
+                                        job_folder or work_path(spark, "stream_name_alerts"))
 
 
 NAME_REUSE_ALERTS_SQL = """
@@ -256,7 +256,7 @@ def user_constraint_monitor_stream(spark: SparkSession, source: str, root: str,
         for rule in ("primary_key", "not_null", "max_length")])))
 
 
-def stream_user_constraint_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_constraint_monitor(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Breach counts of the users constraints after streaming the whole feed."""
     return user_constraint_monitor_stream(spark, table_path(folder, "users"),
-                                          work_path(spark, "stream_user_constraints"))
+                                          job_folder or work_path(spark, "stream_user_constraints"))

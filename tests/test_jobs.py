@@ -123,9 +123,11 @@ def test_user_batch_load_resumes_without_repeating(spark, odd, tmp_path):
     stored = spark.table(table)
     assert stored.count() >= before
     assert stored.count() == stored.select("batch_id", "line_no").distinct().count()
-    # A third run finds nothing new and writes nothing.
+    loaded = stored.count()
+    assert loaded == sum(rows for rows, accepted, *_ in got.values() if accepted)
+    # A third run finds nothing new and keeps what is stored.
     _, again = loading_jobs.run_user_batch_load(spark, feed, root, table=table)
-    assert again.count() == log.count() and spark.table(table).count() == stored.count()
+    assert again.count() == len(got) and spark.table(table).count() == loaded
 
 
 @pytest.mark.parametrize("batch, accepted, rule", [
