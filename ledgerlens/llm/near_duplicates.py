@@ -10,12 +10,16 @@ Candidates are confirmed on the full shingle sets.
 Equal sets are one class from the start, and the members of a table key are
 first compared with one of them only, so a large group of copies costs a row
 per member, not per pair. Members that did not join the key's largest group
-are then compared with all others under the key.
+are then compared with the others under the key. Where those are many, each
+member is described by its differences from one pivot instead. A document too
+far from the pivot can only be linked with one that has enough of the same
+differences, so an index of the first few differences finds every such pair
+and no other comparison is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,14 +30,20 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bytetext import Texts, mix, range_hashes, slices
 from ledgerlens.llm.storage import stored
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.operators.groups import broadcast_if_small
 
 COLLECTIONS = 12  # on each side; a pair at 0.85 shares no table about once in 20,000
 HASHES = 3  # minhashes in each collection
 CENTRE_ORDERS = 4  # orders that pick the member of a key that others are first compared with
+CROWD = 50  # unlinked members of a key above which their differences from a pivot are indexed
+PIVOT_CHOICES = 256  # members at most from which a pivot is picked; the pivot affects speed only
 SKETCH_SLACK = 0.25  # about six standard errors of the similarity estimated from all minhashes
 
 _SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, left array<long>, right array<long>, sketch binary"
 
+_DIFFERENCES = ("largest long, a long, b long, component_a long, component_b long, size long, near boolean, "
+                "seeks array<long>, offers array<long>")
+
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each text's word shingles, and where each text's begin.
@@ -116,6 +126,57 @@ def _linked(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iter
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def differences(sets: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
+    """How a shingle set differs from a pivot's, cut to what finds its links.
+
+    Returns whether the set is linked with the pivot, then two lists of
+    differing shingles. Take two sets of which the first isn't linked with the
+    pivot: if they are linked with each other, the first one's first list and
+    the second one's second list have a shingle in common.
+
+    Sets ``x`` and ``y`` are linked when they differ in at most
+    ``(100 - percent) / (100 + percent)`` of ``|x| + |y|`` shingles. They differ
+    where exactly one of them differs from the pivot, which gives the least
+    number of differences that a linked pair shares. That many fewer, and one
+    more, of each list in a common order are enough to meet.
+    """
+    # Shingles that the pivot lacks come first: edits are rare, what they replaced is not.
+    differing = np.concatenate([np.setdiff1d(sets, pivot, assume_unique=True),
+                                np.setdiff1d(pivot, sets, assume_unique=True)])
+    n, apart, alike = len(differing), 100 + percent, 100 - percent
+    excess, most = apart * n - alike * len(sets), alike * len(pivot)
+    shared_with_any = max(1, -(-(excess - most) // (2 * apart)))
+    shared_with_far = -(-(excess + most + 1) // (2 * apart))
+    return (excess <= most, differing[: 0 if excess <= most else max(0, n - shared_with_any + 1)],
+            differing[: max(0, n - shared_with_far + 1)])
+
+
+def _differences(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(differences(member, pivot, percent), size) for (pivot, _), (member, size) in zip(
+            _sets(batch.column("text_a"), words), _sets(batch.column("text_b"), words), strict=True)]
+        lists = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("largest", "a", "b", "component_a", "component_b")),
+             pa.array([size for _, size in rows], pa.int64()), pa.array([r[0] for r, _ in rows], pa.bool_()),
+             pa.array([r[1].view(np.int64) for r, _ in rows], lists),
+             pa.array([r[2].view(np.int64) for r, _ in rows], lists)],
+            names=["largest", "a", "b", "component_a", "component_b", "size", "near", "seeks", "offers"])
+
+
+def _most_typical(words: int) -> Callable[[pa.Table], pa.Table]:
+    """Picks the row whose shingles differ least from those that most rows have."""
+    def pick(choices: pa.Table) -> pa.Table:
+        choices = choices.sort_by("node")
+        sets = [s for s, _ in _sets(choices["text"], words)]
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        usual = shingles[2 * counts > len(sets)]
+        best = min(range(len(sets)), key=lambda k: len(np.setxor1d(sets[k], usual, assume_unique=True)))
+        return choices.slice(best, 1).select(["largest", "node", "component"]).rename_columns(
+            ["largest", "a", "component_a"])
+    return pick
+
+
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, int]]:
     for texts in slices(column):
         grams, first = shingle_sets(texts, words)
@@ -154,12 +215,19 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
         .join(sketches.toDF("b", "sketch_b").hint("merge"), "b")
         .mapInArrow(partial(_alike_sketches, least=percent / 100 - SKETCH_SLACK), "a long, b long"),
         "likely-pairs")
-    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(named.hint("merge"), "doc_id").select("doc_id", "text"), "candidate-texts")
-    return stored(
-        likely.join(texts.toDF("a", "text_a").hint("merge"), "a")
-        .join(texts.toDF("b", "text_b").hint("merge"), "b")
-        .mapInArrow(partial(_linked, words=words, percent=percent), "a long, b long").distinct(), "links")
+    texts = _texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    return stored(_with_texts(likely, texts).mapInArrow(
+        partial(_linked, words=words, percent=percent), "a long, b long").distinct(), "links")
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    return stored(docs.join(nodes.distinct().hint("merge"), "doc_id").select("doc_id", "text"), "candidate-texts")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of ``a`` and ``b``."""
+    return (pairs.join(texts.toDF("a", "text_a").hint("merge"), "a")
+            .join(texts.toDF("b", "text_b").hint("merge"), "b"))
 
 
 def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -200,7 +268,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = classes.select("node").distinct()
     groups = stored(_components(links, nodes), "first-groups")
 
-    rest = _pairs_across(keys, groups, percent)
+    rest = _pairs_across(keys, groups, texts, words, percent)
     links = links.unionByName(_confirmed(stored(rest, "other-pairs"), classes, texts, words, percent))
     # Rows that repeat an id with other words tie their classes together.
     same_id = linkable.join(copies.hint("merge"), same_set).where("doc_id <> node").select(
@@ -224,22 +292,54 @@ def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _pairs_across(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(keys: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs under one key whose ends are in different groups, each pair once.
 
     Only members outside a key's largest group look for partners, so a large
-    group costs its size times the few outsiders.
+    group costs its size times the few outsiders. Where outsiders are many,
+    only those pairs are made that can be linked by their differences.
     """
-    member = stored(keys.join(groups.hint("merge"), "node"), "grouped-keys")
-    open_keys = member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    member = member.join(open_keys.select("key").hint("merge"), "key")
-    largest = (member.groupBy("key", "component").agg(F.count("*").alias("n"))
-               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
-    outside = member.join(largest.hint("merge"), "key").where("component <> largest").select(
-        "key", "largest", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("size").alias("size_b"))
-    pairs = outside.join(member.withColumnRenamed("node", "a").hint("merge"), "key").where(
+    grouped = stored(keys.join(groups.hint("merge"), "node"), "grouped-keys")
+    per_key = (grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
+               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                   F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("outsiders"))
+               .where("outsiders > 0"))
+    crowds = (per_key.groupBy("largest").agg((F.sum(F.col("outsiders") * F.col("members")) / F.sum("members")).alias("met"))
+              .where(F.col("met") > CROWD).select("largest", F.lit(True).alias("crowded")))
+    per_key = per_key.join(broadcast_if_small(crowds, 100_000), "largest", "left")
+    member = stored(grouped.join(per_key.hint("merge"), "key").drop("outsiders"), "open-keys")
+
+    few = member.where("crowded is null").drop("crowded", "members")
+    outside = few.where("component <> largest").select(
+        "key", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("size").alias("size_b"))
+    pairs = outside.join(few.withColumnRenamed("node", "a").hint("merge"), "key").where(
         F.expr("component <> component_b and (component = largest or a < b)") & _sizes_allow("size", "size_b", percent))
-    return _ordered_pairs(pairs)
+    return _ordered_pairs(pairs.select("a", "b").unionByName(
+        _pairs_in_crowds(member.where("crowded"), texts, words, percent)))
+
+
+def _pairs_in_crowds(member: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of members around one largest group that their differences from its pivot allow to be linked."""
+    around = stored(member.groupBy("largest", "node", "component").agg(F.sum("members").alias("met")), "crowds")
+    texts = _texts_of(around.select(F.col("node").alias("doc_id")), texts)
+    # Those that meet most others are the least edited. From the most typical one, others differ by their own edits only.
+    most = broadcast_if_small(around.groupBy("largest").agg(F.max("met").alias("met")), 100_000)
+    choices = (around.join(most, ["largest", "met"])
+               .groupBy("largest", F.pmod(F.xxhash64("node"), F.lit(PIVOT_CHOICES)).alias("share"))
+               .agg(F.min(F.struct("node", "component")).alias("one")).select("largest", "one.*"))
+    pivots = (choices.join(texts.withColumnRenamed("doc_id", "node").hint("merge"), "node")
+              .select("largest", "node", "component", "text").groupBy("largest")
+              .applyInArrow(_most_typical(words), "largest long, a long, component_a long"))
+    pairs = around.join(broadcast_if_small(pivots, 100_000), "largest").select(
+        "largest", "a", F.col("node").alias("b"), "component_a", F.col("component").alias("component_b"))
+    found = stored(_with_texts(pairs, texts).mapInArrow(
+        partial(_differences, words=words, percent=percent), _DIFFERENCES), "differences")
+    seeking = found.select("largest", F.col("b").alias("a"), F.col("component_b").alias("component_a"),
+                           F.col("size").alias("size_a"), F.explode("seeks").alias("shingle"))
+    offered = found.select("largest", "b", "component_b", "size", F.explode("offers").alias("shingle"))
+    met = seeking.join(offered.hint("merge"), ["largest", "shingle"]).where(
+        (F.col("component_a") != F.col("component_b")) & _sizes_allow("size", "size_a", percent))
+    return met.select("a", "b").unionByName(found.where("near and component_a <> component_b").select("a", "b"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from ledgerlens.llm.near_duplicates import near_duplicates, without_near_duplicates
+from ledgerlens.llm import near_duplicates as module
+from ledgerlens.llm.near_duplicates import differences, near_duplicates, without_near_duplicates
 
 
 def shingles(text, n):
@@ -52,8 +54,9 @@ def made_up_texts():
     return [*enumerate(rows, 1), (7, "another text with the id of an earlier row"), (None, rows[0]), (None, None)]
 
 
-@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
-def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
+@pytest.mark.parametrize("words, percent, crowd", [(3, 85, module.CROWD), (5, 80, module.CROWD), (3, 85, 0), (5, 80, 0)])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, words, percent, crowd):
+    monkeypatch.setattr(module, "CROWD", crowd)
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string")
     got = near_duplicates(docs.repartition(4), words, percent)
@@ -62,6 +65,24 @@ def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
     assert sorted((tuple(r) for r in got.collect()), key=str) == want
 
 
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_linked_sets_far_from_a_pivot_meet_in_their_differences(percent):
+    rng = np.random.default_rng(5)
+    base, met = np.arange(60), 0
+    sets = [np.unique(np.where(rng.random(60) < share, rng.integers(60, 90, 60), base)).astype(np.uint64)
+            for share in rng.choice([0, .05, .1, .2], 120)]
+    for pivot in sets[:10]:
+        found = [differences(s, pivot, percent) for s in sets]
+        for x, (near, seeks, _) in zip(sets, found, strict=True):
+            assert near == (100 * len(np.intersect1d(x, pivot)) >= percent * len(np.union1d(x, pivot)))
+            for y, (_, _, offers) in zip(sets, found, strict=True):
+                linked = 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y))
+                if linked and not near and not np.array_equal(x, y):
+                    met += 1
+                    assert len(np.intersect1d(seeks, offers))
+    assert met or percent == 100
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(
         [(4, "a b c d e f", 1), (2, "A b c d e f", 2), (3, "other words", 3), (3, "other words", 3),
