@@ -5,7 +5,9 @@ repeats are taken per text, without a shuffle. Per language and source, the
 minimum-covariance-determinant method estimates centre and covariance of the
 transformed counts: start from medians, then repeatedly re-estimate from the
 documents nearest so far, so outliers don't shift the estimate. A document is
-rejected by its Mahalanobis distance.
+rejected by its Mahalanobis distance. Where a language has few documents of a
+source, they are judged by the estimate of the whole language, and those of a
+rare language by that of all documents.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.operators.groups import with_group_values
+from ledgerlens.operators.groups import broadcast_if_small, with_group_values
 
 GRAM = 8  # words in a window that counts as repeated text
 CORE = 0.75  # share of a group that the estimate rests on
 STEPS = 3
-LEAST_GROUP = 50  # smaller groups give no estimate, and their documents stay
+LEAST_GROUP = 50  # smaller groups give no estimate of their own
 CUTOFF = 35.0  # squared distance; far in the tail of a chi-squared law with five degrees
 FLOORS = (0.4, 0.1, 0.1, 0.1, 0.1)  # least standard deviation of each measure, as many are constant
 BROADCAST_GROUPS = 100_000
@@ -89,10 +91,10 @@ def _squared_distance(df: DataFrame) -> DataFrame:
     return df.withColumn("d2", reduce(lambda a, j: a + F.col(f"z{j}") ** 2, range(n), F.lit(0.0)))
 
 
-def robust_distances(df: DataFrame, groups: list[str]) -> DataFrame:
+def robust_distances(df: DataFrame, groups: list[str], least_group: int = LEAST_GROUP) -> DataFrame:
     """``df`` with ``d2``, the squared robust distance of ``MEASURES`` within each group.
 
-    NULL where the group has fewer than ``LEAST_GROUP`` rows.
+    NULL where the group has fewer than ``least_group`` rows.
     """
     columns = df.columns
     attach = lambda rows, values: with_group_values(rows, groups, values, broadcast_below=BROADCAST_GROUPS)
@@ -108,7 +110,34 @@ def robust_distances(df: DataFrame, groups: list[str]) -> DataFrame:
             f"s{k}{j}": F.coalesce(F.covar_pop(near(MEASURES[k]), near(MEASURES[j])), F.lit(0.0))
             + (FLOORS[j] ** 2 if j == k else 0.0) for j in range(len(MEASURES)) for k in range(j + 1)}
         rows = _squared_distance(attach(rows, moments))
-    return rows.select(*columns, F.when(F.col("size") >= LEAST_GROUP, F.col("d2")).alias("d2"))
+    return rows.select(*columns, F.when(F.col("size") >= least_group, F.col("d2")).alias("d2"))
+
+
+def _with_estimates(rows: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """``rows`` once for each estimate they take part in, named by ``estimate``.
+
+    Level ``k`` has an estimate per value of the first ``k`` of ``groups``. The
+    finest level with ``LEAST_GROUP`` rows judges a row, else level 0, all rows;
+    that copy has ``judges`` true. Estimates that judge no row are left out.
+    """
+    finest = len(groups)
+    outer = lambda k: [F.lit(k), *(F.col("grp")[g] for g in groups[:k])]
+    attach = lambda df, k, values: with_group_values(df, outer(k), values, broadcast_below=BROADCAST_GROUPS)
+    table = stored(rows.groupBy("grp").agg(F.count("*").alias(f"size{finest}")), "group-sizes")
+    for k in range(1, finest):
+        table = attach(table, k, {f"size{k}": F.sum(f"size{finest}")})
+    table = table.withColumn("level", F.coalesce(
+        *(F.when(F.col(f"size{k}") >= LEAST_GROUP, F.lit(k)) for k in range(finest, 0, -1)), F.lit(0)))
+    for k in range(finest + 1):
+        table = attach(table, k, {f"used{k}": F.max(F.col("level") == k)})
+    key = lambda k: F.struct(F.lit(k).alias("level"), *(
+        (F.col("grp")[g] if i < k else F.lit(None)).cast(rows.schema["grp"].dataType[g].dataType).alias(g)
+        for i, g in enumerate(groups)))
+    estimates = F.array_compact(F.array(*(F.when(F.col(f"used{k}"), key(k)) for k in range(finest + 1))))
+    table = table.select(F.struct("grp").alias("of"), "level", estimates.alias("estimates"))
+    return (rows.withColumn("of", F.struct("grp")).join(broadcast_if_small(table, BROADCAST_GROUPS), "of")
+            .select(*rows.columns, "level", F.explode("estimates").alias("estimate"))
+            .withColumn("judges", F.col("estimate.level") == F.col("level")).drop("level"))
 
 
 def structure_verdicts(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -117,15 +146,17 @@ def structure_verdicts(docs: DataFrame, groups: tuple[str, ...] = ("lang", "sour
     Returns ``doc_id``, the counts of ``text_counts``, ``base_failed`` (fewer
     than 20 words, or over 30% of them in repeated windows) and ``kept``: not
     failed, and not an outlier among the documents that share ``groups`` (NULL
-    is a group of its own). Failed documents take no part in the estimates.
+    is a group of its own). Where fewer than ``LEAST_GROUP`` share them all, the
+    last of ``groups`` is left out, and so on up to the whole table. Failed
+    documents take no part in the estimates.
     """
     counted = text_counts(docs.select("doc_id", "text", F.struct(*groups).alias("grp"))).drop("text")
     rows = stored(counted.withColumns({
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
         **_measures()}), "text-counts")
-    judged = robust_distances(rows.where("not base_failed"), ["grp"])
+    judged = robust_distances(_with_estimates(rows.where("not base_failed"), groups), ["estimate"], 1).where("judges")
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return (judged.select(*shown, (F.coalesce("d2", F.lit(0.0)) <= CUTOFF).alias("kept"), "d2")
+    return (judged.select(*shown, (F.col("d2") <= CUTOFF).alias("kept"), "d2")
             .unionByName(rows.where("base_failed").select(
                 *shown, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("d2")))
             .withColumnRenamed("d2", "squared_distance"))

@@ -60,6 +60,25 @@ def test_junk_goes_and_good_documents_stay(spark, data_root):
     assert kept[1] > 0.999 and kept[0] < 0.3
 
 
+def test_documents_of_small_groups_are_judged_too(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    assert docs.groupBy("lang", "source").count().agg(F.max("count")).first()[0] < outliers.LEAST_GROUP
+    found = structure_verdicts(docs).where("not base_failed")
+    assert found.where("squared_distance is null").count() == 0
+    kept = dict(found.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.999 and kept[0] < 0.3
+
+
+def test_rare_languages_are_judged_by_the_whole_table(spark):
+    text = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    rows = [(k, text(k, 100 + k), "en", f"s{k % 20}") for k in range(90)]
+    # Made-up junk: symbols between the words.
+    rows += [(90, text(90, 120), "fr", "s1"), (91, text(91, 120).replace(" ", " ### "), "fr", "s1"),
+             (92, text(92, 120), None, None), (93, text(93, 120).replace(" ", " ### "), None, "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in structure_verdicts(docs).where("not kept").collect()} == {91, 93}
+
+
 def test_odd_rows_keep_their_columns(spark):
     long = " ".join(f"w{k}" for k in range(30))
     rows = [(1, long, None, "s", 1), (None, long, "en", None, 2), (3, None, "en", "s", 3), (4, "", None, None, 4),
