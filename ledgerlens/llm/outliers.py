@@ -4,8 +4,9 @@ Everything here is built-in DataFrame functions. Counts of words, symbols and
 repeats are taken per text, without a shuffle. Per language and source, the
 minimum-covariance-determinant method estimates centre and covariance of the
 transformed counts: start from medians, then repeatedly re-estimate from the
-documents nearest so far, so outliers don't shift the estimate. A document is
-rejected by its Mahalanobis distance. Where a language has few documents of a
+half of the documents nearest so far, so outliers don't shift the estimate as
+long as they are the smaller part. The covariance is scaled up to that of all
+ordinary documents. A document is rejected by its Mahalanobis distance. Where a language has few documents of a
 source, they are judged by the estimate of the whole language, and those of a
 rare language by that of all documents.
 """
@@ -21,7 +22,8 @@ from ledgerlens.llm.storage import stored
 from ledgerlens.operators.groups import broadcast_if_small, with_group_values
 
 GRAM = 8  # words in a window that counts as repeated text
-CORE = 0.75  # share of a group that the estimate rests on
+CORES = [k / 100 for k in range(51, 101)]  # shares of a group that the estimate can rest on
+CORE_SPREAD = 1.92  # covariance of five normal measures over that of the half nearest the centre
 STEPS = 3
 LEAST_GROUP = 50  # smaller groups give no estimate of their own
 CUTOFF = 35.0  # squared distance; far in the tail of a chi-squared law with five degrees
@@ -102,12 +104,16 @@ def robust_distances(df: DataFrame, groups: list[str], least_group: int = LEAST_
                   | {"size": F.count("*")})
     rows = rows.withColumn("d2", reduce(lambda a, j: a + ((F.col(f"m{j}") - F.col(f"c{j}")) / FLOORS[j]) ** 2,
                                         range(len(MEASURES)), F.lit(0.0)))
+    # The core is half of the rows and as many more as keep its covariance defined; of very few rows, that is all.
+    core = F.floor((F.col("size") + len(MEASURES) + 1) / 2)
+    place = F.least(F.greatest(F.ceil(100 * core / F.col("size")) - 51, F.lit(0)), F.lit(len(CORES) - 1)).cast("int")
     for _ in range(STEPS):
         rows = attach(rows.select(*columns, "size", "d2"),
-                      {"bound": F.percentile_approx("d2", F.lit(CORE), F.lit(1000))})
+                      {"bounds": F.percentile_approx("d2", F.array(*map(F.lit, CORES)), F.lit(1000))})
+        rows = rows.withColumn("bound", F.get("bounds", place)).drop("bounds")
         near = lambda m: F.when(F.col("d2") <= F.col("bound"), F.col(m))
         moments = {f"c{j}": F.avg(near(m)) for j, m in enumerate(MEASURES)} | {
-            f"s{k}{j}": F.coalesce(F.covar_pop(near(MEASURES[k]), near(MEASURES[j])), F.lit(0.0))
+            f"s{k}{j}": CORE_SPREAD * F.coalesce(F.covar_pop(near(MEASURES[k]), near(MEASURES[j])), F.lit(0.0))
             + (FLOORS[j] ** 2 if j == k else 0.0) for j in range(len(MEASURES)) for k in range(j + 1)}
         rows = _squared_distance(attach(rows, moments))
     return rows.select(*columns, F.when(F.col("size") >= least_group, F.col("d2")).alias("d2"))

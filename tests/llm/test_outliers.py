@@ -53,6 +53,17 @@ def test_distances_ignore_the_outliers_themselves(spark):
     assert found.d2[found.bad == 2].isna().all()
 
 
+def test_a_third_of_a_group_being_one_junk_text_is_rejected(spark):
+    rng = random.Random(5)
+    words = [f"word{k}" for k in range(3000)]
+    texts = [" ".join(rng.choice(words) for _ in range(int(rng.lognormvariate(5.5, 0.4)) + 20)) for _ in range(200)]
+    # Made-up junk: symbols between words.
+    texts += [" ".join(f"{w} ###" for w in words[:60])] * 100
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in structure_verdicts(docs).where("not kept").collect()} == set(range(200, 300))
+
+
 def test_junk_goes_and_good_documents_stay(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = structure_verdicts(docs).join(labels, "doc_id").where("not base_failed")
