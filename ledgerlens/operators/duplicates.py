@@ -34,20 +34,6 @@ def _with_keys(df: DataFrame, keys: Sequence[str | Column],
     return df.select("*", *[c.alias(n) for c, n in zip(cols, names)]), names
 
 
-def first_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
-               collation: str | None = None) -> DataFrame:
-    """The first row of each key group under ``order``, input columns only.
-
-    A min over an ordering struct: combined map-side, so a huge group costs
-    no more than a small one.
-    """
-    cols = df.columns
-    keyed, names = _with_keys(df, keys, collation)
-    rank = ordering_struct(keyed, order)
-    best = F.min(F.struct(rank.alias("o"), F.struct(*cols).alias("r")))
-    return keyed.groupBy(*names).agg(best.alias("__m")).select("__m.r.*")
-
-
 def duplicate_extras(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
                      drop_null_keys: bool = False, collation: str | None = None) -> DataFrame:
     """Every row except the first of its key group, input columns unchanged.

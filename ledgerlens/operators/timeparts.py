@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import as_column
 
-_MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -23,12 +22,3 @@ def utc_date(ts: str | Column) -> Column:
 def utc_month(ts: str | Column) -> Column:
     """First day of the UTC calendar month."""
     return F.trunc(utc_date(ts), "month")
-
-
-def utc_hour_number(ts: str | Column) -> Column:
-    """Hours since the epoch; a fine, never-decreasing bucket along time."""
-    return F.floor(F.unix_micros(as_column(ts)) / F.lit(_MICROS_PER_HOUR)).cast("long")
-
-
-def utc_day_number(ts: str | Column) -> Column:
-    return F.floor(F.unix_micros(as_column(ts)) / F.lit(_MICROS_PER_DAY)).cast("long")

@@ -1,137 +1,113 @@
-"""Group totals, rankings, running totals and top-n on detail rows.
-
-Plain Spark windows put a whole window partition into one task. That is
-fine for small groups, but a group (or, for a table-wide running total,
-the whole table) can hold a large share of the rows. The running-total and
-numbering operators therefore accept *buckets*: expressions that never
-decrease along the sort order within a group (``with_quantile_bucket``
-builds equal-count ranges of the leading sort value; a key range or the
-day of a timestamp also work). Each bucket is totalled by an aggregate; the
-exclusive prefix over the small bucket table gives every bucket an offset;
-the detail rows are windowed per (group, bucket) only and the offset is
-added. Several bucket levels, fine to coarse, apply the same idea to the
-bucket table itself.
+"""Rankings, running totals and top-n on detail rows.
+
+A plain Spark window puts a whole group into one task. A group (or, for a
+table-wide running total, the whole table) can hold a large share of the rows,
+so the operators here first deal the rows into ranges of the full sort key:
+group, order and, among equal rows, their place in the input. Every range holds
+about equally many rows however often one value repeats. Windows then run
+within a range, and a small table carries what earlier ranges hold of the same
+group: only a group that crosses a range boundary has rows there, at most two
+for each range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import Sort, as_column, window_order
+from ledgerlens.session import work_path
 
-_ALL_BEFORE = (Window.unboundedPreceding, Window.currentRow)
+# monotonically_increasing_id() counts rows in its lower 33 bits and partitions above them.
+_ROW_BITS = 33
 
 
-def _group_key(partition_by: Sequence[str | Column]) -> Column:
-    # A struct is never NULL, so NULL group values join and partition as one group.
-    if not partition_by:
-        return F.lit(0)
-    return F.struct(*[as_column(c) for c in partition_by])
+def _placed(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
+            ranges: int | None) -> DataFrame:
+    """``df`` with its group ``__g``, range ``__range`` and place in the sort order ``__at``.
 
-
-def _running_sums(df: DataFrame, values: dict[str, str], order: list[Column],
-                  bucket_cols: list[str], group_means: dict[str, str] | None = None
-                  ) -> DataFrame:
-    """Inclusive running sums of ``values`` (output name -> input column).
-
-    ``df`` carries the group key ``__g`` and bucket columns ``bucket_cols``
-    (fine to coarse, each a non-NULL struct). Adds one column per value,
-    and per ``group_means`` entry the mean of that column over the whole
-    group, taken from the bucket totals so the detail rows are not read
-    again. Requires ``bucket_cols`` when ``group_means`` is given.
+    Written once to the work folder, so that all later steps see the same ranges.
     """
-    group_means = group_means or {}
-    if not bucket_cols:
-        w = Window.partitionBy("__g").orderBy(*order).rowsBetween(*_ALL_BEFORE)
-        return df.withColumns({out: F.sum(src).over(w) for out, src in values.items()})
-    fine, coarser = bucket_cols[0], bucket_cols[1:]
-    totals = df.groupBy("__g", *bucket_cols).agg(
-        *[F.sum(src).alias(f"__s_{out}") for out, src in values.items()],
-        *[F.count(src).alias(f"__c_{out}") for out, src in values.items()],
-        *[F.sum(src).alias(f"__ms_{out}") for out, src in group_means.items()],
-        *[F.count(src).alias(f"__mc_{out}") for out, src in group_means.items()])
-    inner = {f"__is_{out}": f"__s_{out}" for out in values}
-    inner.update({f"__ic_{out}": f"__c_{out}" for out in values})
-    prefix = _running_sums(totals, inner, [F.col(fine).asc()], coarser)
-    # Group means as an unordered window over the same bucket totals: the
-    # prefix window above shares its partitioning, so the totals are built once.
-    whole = Window.partitionBy("__g")
-    offsets = prefix.select(
-        "__g", fine,
-        *[F.when(F.col(f"__ic_{out}") - F.col(f"__c_{out}") > 0,
-                 F.col(f"__is_{out}") - F.coalesce(F.col(f"__s_{out}"), F.lit(0)))
-          .alias(f"__o_{out}") for out in values],
-        *[(F.sum(f"__ms_{out}").over(whole).cast("double") / F.sum(f"__mc_{out}").over(whole))
-          .alias(out) for out in group_means])
-    joined = df.join(offsets, on=["__g", fine], how="inner")
-    w = Window.partitionBy("__g", fine).orderBy(*order).rowsBetween(*_ALL_BEFORE)
-    result = {}
-    for out, src in values.items():
-        local = F.sum(src).over(w)
-        off = F.col(f"__o_{out}")
-        result[out] = F.coalesce(off + local, off, local)
-    return joined.withColumns(result).drop(*[f"__o_{out}" for out in values])
+    # A struct is never NULL, so NULL group values partition and join as one group.
+    group = F.struct(*[as_column(k).alias(f"k{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
+    staged = df.withColumns({"__g": group, "__tie": F.monotonically_increasing_id()})
+    sort = [F.col("__g").asc(), *window_order(order), F.col("__tie").asc()]
+    dealt = staged.repartitionByRange(*([ranges] if ranges else []), *sort)
+    placed = (dealt.sortWithinPartitions(*sort).drop("__tie")
+              .withColumn("__at", F.monotonically_increasing_id()))
+    path = work_path(df.sparkSession, "sorted-ranges")
+    placed.write.parquet(path)
+    return (df.sparkSession.read.schema(placed.schema).parquet(path)
+            .withColumn("__range", F.shiftright("__at", _ROW_BITS)))
+
+
+def _with_running(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
+                  sums: Mapping[str, Column], means: Mapping[str, Column],
+                  ranges: int | None) -> DataFrame:
+    """``df`` with running sums, and means over the whole group, of the given values."""
+    cols = df.columns
+    values = {f"__v{i}": v for i, v in enumerate([*sums.values(), *means.values()])}
+    placed = _placed(df.withColumns(values), keys, order, ranges)
+    earlier = Window.partitionBy("__g").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("__g")
+    totals = placed.groupBy("__g", "__range").agg(
+        *[F.sum(v).alias(f"__s{v}") for v in values], *[F.count(v).alias(f"__c{v}") for v in values])
+    crossing = totals.select(
+        "__g", "__range", F.count("*").over(group).alias("__parts"),
+        *[F.sum(f"__s{v}").over(earlier).alias(f"__b{v}") for v in values],
+        *[F.sum(f"__s{v}").over(group).alias(f"__t{v}") for v in values],
+        *[F.sum(f"__c{v}").over(group).alias(f"__n{v}") for v in values]).where("__parts > 1")
+    # At most two rows for each range: one group begun earlier, one that goes on in the next.
+    joined = placed.join(F.broadcast(crossing), ["__g", "__range"], "left")
+    within = Window.partitionBy("__range", "__g")
+    so_far = within.orderBy("__at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = {}
+    for v, name in zip(values, [*sums, *means], strict=True):
+        if name in sums:
+            local, before = F.sum(v).over(so_far), F.col(f"__b{v}")
+            out[name] = F.coalesce(before + local, before, local)
+        else:
+            total = F.when(F.col("__parts").isNull(), F.sum(v).over(within)).otherwise(F.col(f"__t{v}"))
+            count = F.coalesce(F.col(f"__n{v}"), F.count(v).over(within))
+            out[name] = F.when(count > 0, total.cast("double") / count)
+    return joined.select(*cols, *[c.alias(n) for n, c in out.items()])
 
 
 def running_total(df: DataFrame, value: str | Column, order: Sequence[Sort],
-                  partition_by: Sequence[str | Column] = (),
-                  buckets: Sequence[Column] = (), name: str = "running_total") -> DataFrame:
+                  partition_by: Sequence[str | Column] = (), name: str = "running_total",
+                  ranges: int | None = None) -> DataFrame:
     """Add the running sum of ``value`` per group along ``order``.
 
     Inclusive ``ROWS`` frame: tied rows get different totals, so ``order``
     should be unique up to identical copies. NULL values are skipped and the
     total stays NULL until the first non-NULL value. NULL group values form
-    one group. ``buckets`` (fine to coarse, each non-decreasing along
-    ``order`` within a group, and each coarser one a function of the finer
-    one, like hour then day) bound the work of any single task.
+    one group. ``ranges`` is the number of ranges that the rows are dealt
+    into; by default Spark's shuffle settings decide.
     """
-    cols = df.columns
     v = as_column(value)
     result_type = df.select(F.sum(v)).schema.fields[0].dataType
-    staged = df.withColumns({"__g": _group_key(partition_by), "__v": v})
-    bucket_cols = [f"__b{i}" for i in range(len(buckets))]
-    staged = staged.withColumns({n: F.struct(b) for n, b in zip(bucket_cols, buckets)})
-    out = _running_sums(staged, {"__rt": "__v"}, window_order(order), bucket_cols)
-    return out.select(*cols, F.col("__rt").cast(result_type).alias(name))
+    out = _with_running(df, partition_by, order, {"__rt": v}, {}, ranges)
+    return out.select(*df.columns, F.col("__rt").cast(result_type).alias(name))
 
 
 def number_rows(df: DataFrame, order: Sequence[Sort], partition_by: Sequence[str | Column] = (),
-                buckets: Sequence[Column] = (), name: str = "row_number") -> DataFrame:
+                name: str = "row_number", ranges: int | None = None) -> DataFrame:
     """Number rows 1..n per group along ``order`` (ties numbered arbitrarily)."""
-    if not buckets:
-        w = Window.partitionBy(*[as_column(c) for c in partition_by]).orderBy(*window_order(order))
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    numbered = running_total(df.withColumn("__one", F.lit(1).cast("long")), "__one", order,
-                             partition_by, buckets, name)
-    return numbered.drop("__one")
+    return _with_running(df, partition_by, order, {name: F.lit(1).cast("long")}, {}, ranges)
 
 
 def rank_and_average(df: DataFrame, keys: Sequence[str | Column], value: str | Column,
                      order: Sequence[Sort], rank_name: str, avg_name: str,
-                     buckets: Sequence[Column] = ()) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """Number rows within each group along ``order`` and add the group mean.
 
     The mean is over the whole group (not a running mean), of non-NULL
     values, computed from the exact sum and returned as a double.
     """
-    cols = df.columns
-    v = as_column(value)
-    if not buckets:
-        # Both windows share one partitioning, hence one shuffle and one sort.
-        group = Window.partitionBy(*[as_column(k) for k in keys])
-        mean = F.sum(v).over(group).cast("double") / F.count(v).over(group)
-        ranked = number_rows(df, order, keys, name=rank_name)
-        return ranked.withColumn(avg_name, mean).select(*cols, rank_name, avg_name)
-    bucket_cols = [f"__b{i}" for i in range(len(buckets))]
-    staged = df.withColumns({"__g": _group_key(keys), "__one": F.lit(1).cast("long"),
-                             "__mv": v})
-    staged = staged.withColumns({n: F.struct(b) for n, b in zip(bucket_cols, buckets)})
-    out = _running_sums(staged, {"__rn": "__one"}, window_order(order), bucket_cols,
-                        group_means={avg_name: "__mv"})
-    return out.select(*cols, F.col("__rn").cast("long").alias(rank_name), avg_name)
+    return _with_running(df, keys, order, {rank_name: F.lit(1).cast("long")},
+                         {avg_name: as_column(value)}, ranges)
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Sort],
@@ -143,59 +119,3 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence
     """
     w = Window.partitionBy(*[as_column(k) for k in keys]).orderBy(*window_order(order))
     return df.withColumn(name, F.row_number().over(w).cast("long")).where(F.col(name) <= n)
-
-
-def range_bucket(value: str | Column, boundaries: Sequence[float]) -> Column:
-    """Index of the range of sorted ``boundaries`` that holds ``value``.
-
-    Non-decreasing in ``value``; NULL goes after every range. Built as a
-    balanced comparison tree, so each row costs log2(len) comparisons.
-    """
-    v = as_column(value)
-    bounds = sorted(set(boundaries))
-
-    def tree(lo: int, hi: int) -> Column:
-        # Result in [lo, hi]: number of boundaries <= v, restricted to this span.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(v < F.lit(bounds[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return F.when(v.isNull(), F.lit(len(bounds) + 1)).otherwise(tree(0, len(bounds)))
-
-
-def with_quantile_bucket(df: DataFrame, value: str | Column, name: str,
-                         rows_per_bucket: int = 2_000_000, max_buckets: int = 100_000
-                         ) -> DataFrame:
-    """``df`` with ``name``: the index of ``value`` among sampled equal-count ranges.
-
-    The number of ranges follows the row count (about ``rows_per_bucket``
-    rows each, at most ``max_buckets``), so the ranges hold about equally
-    many rows whatever the value distribution and bound the rows of any
-    window partition (except for a single value repeated very often). The
-    boundaries are a bounded list from one approximate-quantile pass; rows
-    are placed by binary search (Spark ML ``Bucketizer``). The index never
-    decreases as the value grows; NULL goes last. A table small enough for
-    one range gets the constant 0 and no extra pass.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    v = as_column(value)
-    count = min(max_buckets, max(1, -(-df.count() // rows_per_bucket)))
-    if count == 1:
-        return df.withColumn(name, F.when(v.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    bounds = sorted(set(quantile_boundaries(df, v, count, 1.0 / (4 * count))))
-    splits = [float("-inf"), *bounds, float("inf")]
-    staged = df.withColumn("__qv", v.cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="__qv", outputCol=name,
-                          handleInvalid="keep").transform(staged)
-    last = F.lit(float(len(splits)))
-    return bucketed.withColumn(name, F.coalesce(F.col(name), last)).drop("__qv")
-
-
-def quantile_boundaries(df: DataFrame, value: str | Column, count: int,
-                        relative_error: float = 0.001) -> list[float]:
-    """About ``count`` approximate quantiles of ``value`` (a bounded list)."""
-    probabilities = [i / count for i in range(1, count)]
-    staged = df.select(as_column(value).cast("double").alias("__q"))
-    return staged.approxQuantile("__q", probabilities, relative_error)

@@ -10,12 +10,10 @@ from ledgerlens.operators.graph import ancestor_pairs, chain_tops
 from ledgerlens.operators.groups import distinct_keys, group_min_max
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.sketches import approx_quantiles_by_group
-from ledgerlens.operators.windows import rank_and_average, with_quantile_bucket
+from ledgerlens.operators.windows import rank_and_average
 from ledgerlens.sources import EMPLOYEES, read_table, table_path
 
 CURRENT = "Current"
-# Rows per equal-count range splitting one department's ranking.
-ROWS_PER_RANGE = 1_000_000
 
 
 def read_employees(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +91,8 @@ def employee_pay_rank(spark: SparkSession, folder: str) -> DataFrame:
     current = current_rows(read_employees(spark, folder)).select(
         "employee_key", "department_name", "base_rate")
     order = (desc("base_rate", nulls_last=True), asc("employee_key"))
-    # Equal-count ranges of the rate, highest first and NULL last, never
-    # decrease along the order and bound each window partition.
-    ranged = with_quantile_bucket(current, -F.col("base_rate"), "__rr", ROWS_PER_RANGE)
-    return rank_and_average(ranged, ["department_name"], "base_rate", order,
-                            "pay_rank", "department_avg_rate", buckets=[F.col("__rr")]).select(
-        "employee_key", "department_name", "base_rate", "pay_rank", "department_avg_rate")
+    return rank_and_average(current, ["department_name"], "base_rate", order,
+                            "pay_rank", "department_avg_rate")
 
 
 PAY_RANK_SQL = """

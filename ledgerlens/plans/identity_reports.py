@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.fuzzy import email_parts, skeleton, with_deletion_variants
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.operators.groups import broadcast_if_small
 from ledgerlens.sources import USERS, read_table, table_path
 
+SHARED_KEYS_BROADCAST = 1_000_000
+
 
 def read_users(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "users"), schema=USERS)
 
 
 def _star_links(keyed: DataFrame) -> DataFrame:
-    """Link every id to the smallest id sharing its key (no pairs of a group)."""
-    smallest = keyed.groupBy("key").agg(F.min("user_id").alias("other"))
-    # Both sides hold one row per key, which an exploded key list makes many:
-    # never broadcast from a size estimate taken before the explode.
-    return (keyed.join(smallest.hint("merge"), "key")
+    """Link every id to the smallest id sharing its key (no pairs of a group).
+
+    Keys that only one id has, most of them, are left out before the join. The
+    shared keys are a table of their own, so that a key with very many ids is
+    broadcast or split over tasks.
+    """
+    shared = (keyed.groupBy("key").agg(F.min("user_id").alias("other"), F.max("user_id").alias("__last"))
+              .where(F.col("other") != F.col("__last")).drop("__last"))
+    return (keyed.join(broadcast_if_small(shared, SHARED_KEYS_BROADCAST), "key")
             .select(F.col("user_id").alias("node"), "other").distinct())
 
 
@@ -61,23 +68,21 @@ def fuzzy_keys(users: DataFrame) -> DataFrame:
 
     Two ids match when their email skeletons (local part without dots,
     separators and +tag, plus the domain) are equal, or when one of name
-    skeleton and email skeleton is equal and the other near-equal.
+    skeleton and email skeleton is equal and the other near-equal. An email
+    without a domain matches nothing. Keys are 64-bit hashes of what must be equal.
     """
     local, domain = email_parts("email")
     rows = (users.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
             .select("user_id", skeleton("user_name").alias("name"), local.alias("local"),
                     domain.alias("domain"))
-            .where(F.length("local") > 0)
+            .where((F.length("local") > 0) & F.col("domain").isNotNull())
             .distinct())
-    exact = rows.select("user_id", F.concat_ws("\u0001", F.lit("e"), "local", "domain")
-                        .alias("key"))
+    exact = rows.select("user_id", F.xxhash64(F.lit("e"), "local", "domain").alias("key"))
     named = rows.where(F.col("name").isNotNull() & (F.length("name") > 0))
     near_email = (with_deletion_variants(named, "local", "v")
-                  .select("user_id", F.concat_ws("\u0001", F.lit("m"), "name", "v", "domain")
-                          .alias("key")))
+                  .select("user_id", F.xxhash64(F.lit("m"), "name", "v", "domain").alias("key")))
     near_name = (with_deletion_variants(named, "name", "v")
-                 .select("user_id", F.concat_ws("\u0001", F.lit("n"), "v", "local", "domain")
-                         .alias("key")))
+                 .select("user_id", F.xxhash64(F.lit("n"), "v", "local", "domain").alias("key")))
     return exact.unionByName(near_email).unionByName(near_name).distinct()
 
 

@@ -15,19 +15,13 @@ from ledgerlens.operators.groups import group_min_max, with_group_values
 from ledgerlens.operators.ordering import asc, desc
 from ledgerlens.operators.sketches import approx_distinct_by_group, top_totals
 from ledgerlens.operators.timeparts import utc_month
-from ledgerlens.operators.windows import (number_rows, rank_and_average, running_total,
-                                          with_quantile_bucket)
-from ledgerlens.session import checkpoint_root
+from ledgerlens.operators.windows import number_rows, rank_and_average, running_total
 from ledgerlens.sources import INTERNET_SALES, PRODUCTS, read_table, table_path
 
 SALE_ORDER = (asc("order_date"), asc("sales_order_number"), asc("sales_order_line_number"),
               asc("loaded_at"))
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 TRACKING_LIMIT = 25
-# Customers per equal-count profit range of the ranking over all customers.
-ROWS_PER_RANK_RANGE = 2_000_000
-# Rows per equal-count range of the order time used to split running totals.
-ROWS_PER_TIME_RANGE = 2_000_000
 # Group tables up to this many rows (one per product) are broadcast to the sale rows.
 PRODUCT_BROADCAST_ROWS = 1_000_000
 
@@ -158,20 +152,10 @@ FROM internet_sales
 """
 
 
-def _time_ranges(staged: DataFrame, rows_per_range: int) -> DataFrame:
-    """Adds ``__tr``: ranges of the order timestamp holding about equal row counts."""
-    return with_quantile_bucket(staged, F.unix_micros("order_date"), "__tr", rows_per_range)
-
-
-def customer_running_sales(sales: DataFrame,
-                           rows_per_range: int = ROWS_PER_TIME_RANGE) -> DataFrame:
+def customer_running_sales(sales: DataFrame) -> DataFrame:
     staged = sales.select(*LINE_KEY, "customer_key", "order_date", "loaded_at", "sales_amount")
-    # Per customer, equal-count ranges of the order time bound each window
-    # partition; a customer with a large share of rows spans many ranges.
-    out = running_total(_time_ranges(staged, rows_per_range), "sales_amount", SALE_ORDER,
-                        ["customer_key"],
-                        buckets=[F.col("__tr")], name="running_sales")
-    return out.select(*LINE_KEY, "customer_key", "order_date", "loaded_at", "running_sales")
+    return running_total(staged, "sales_amount", SALE_ORDER, ["customer_key"],
+                         name="running_sales").drop("sales_amount")
 
 
 def customer_cumulative_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,14 +172,9 @@ FROM internet_sales
 """
 
 
-def global_running_sales(sales: DataFrame,
-                         rows_per_range: int = ROWS_PER_TIME_RANGE) -> DataFrame:
+def global_running_sales(sales: DataFrame) -> DataFrame:
     staged = sales.select(*LINE_KEY, "order_date", "loaded_at", "sales_amount")
-    # Table-wide: equal-count ranges of the order time bound the row windows;
-    # the prefix over the range totals is one small partition.
-    out = running_total(_time_ranges(staged, rows_per_range), "sales_amount", SALE_ORDER,
-                        buckets=[F.col("__tr")], name="running_sales")
-    return out.select(*LINE_KEY, "order_date", "loaded_at", "running_sales")
+    return running_total(staged, "sales_amount", SALE_ORDER, name="running_sales").drop("sales_amount")
 
 
 def global_cumulative_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,15 +225,8 @@ def customer_profit_rank(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder).where(F.col("customer_key").isNotNull())
     totals = sales.groupBy("customer_key").agg(
         F.sum(row_profit()).cast("decimal(30,4)").alias("total_profit"))
-    # Materialised once: read by the count, the range sampling and the ranking.
-    checkpoint_root(spark)
-    totals = totals.checkpoint(eager=True)
-    # Equal-count ranges of profit (largest first, NULL last) bound each
-    # window partition of the ranking over all customers.
-    ranged = with_quantile_bucket(totals, -F.col("total_profit"), "__pr", ROWS_PER_RANK_RANGE)
     order = (desc("total_profit", nulls_last=True), asc("customer_key"))
-    return number_rows(ranged, order, buckets=[F.col("__pr")], name="profit_rank").select(
-        "customer_key", "total_profit", "profit_rank")
+    return number_rows(totals, order, name="profit_rank")
 
 
 PROFIT_RANK_PER_CUSTOMER_SQL = """

@@ -141,10 +141,3 @@ def approx_user_name_distinct(spark: SparkSession, folder: str) -> DataFrame:
     users = read_users(spark, folder).select(
         utc_month("received_at").alias("received_month"), "user_name")
     return approx_distinct_by_group(users, ["received_month"], "user_name", "names")
-
-
-DISTINCT_NAMES_PER_MONTH_SQL = """
-SELECT CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS received_month,
-       CAST(count(DISTINCT user_name) AS BIGINT) AS names
-FROM users GROUP BY 1
-"""

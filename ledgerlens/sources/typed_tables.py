@@ -102,10 +102,13 @@ def append_rows(spark: SparkSession, df: DataFrame, name: str, spec: TableSpec)
 
     Returns the number of rows written; raises ``RejectedBatch`` (writing
     nothing) otherwise. Columns are matched by position, as in
-    ``INSERT INTO``.
+    ``INSERT INTO``; a batch with more or fewer columns than the table is
+    refused with ``ValueError``.
     """
+    if len(df.columns) != len(spec.columns):
+        raise ValueError(f"table {name} has {len(spec.columns)} columns, the batch has {len(df.columns)}")
     checkpoint_root(spark)
-    batch = df.select(*[F.col(c).alias(col.name) for c, col in zip(df.columns, spec.columns)])
+    batch = df.toDF(*[c.name for c in spec.columns])
     batch = batch.checkpoint(eager=True)
     stored = spark.table(name) if spec.primary_key else None
     counts = {r.rule: r.violations for r in declared_violations(batch, spec, stored).collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.ordering import asc
-from ledgerlens.operators.timeparts import utc_date, utc_day_number
+from ledgerlens.operators.timeparts import utc_date
 from ledgerlens.operators.windows import running_total
 from ledgerlens.session import work_path
 from ledgerlens.sources import current_state
@@ -106,7 +106,8 @@ def daily_sales_late_rows_stream(spark: SparkSession, source: str, root: str,
              .foreachBatch(tally).trigger(availableNow=True).start())
     run_until_caught_up(query)
     return (read_epochs(spark, f"{root}/parts", parts_schema).groupBy("order_day")
-            .agg(*(F.sum(c).alias(c) for c in ("on_time_sales", "on_time_rows", "late_rows"))))
+            .agg(F.sum("on_time_sales").cast(T.DecimalType(money.precision + 10, money.scale)).alias("on_time_sales"),
+                 F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows")))
 
 
 def stream_daily_sales_late_rows(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
@@ -142,7 +143,7 @@ ARRIVAL_ORDER = (asc("loaded_at"), asc("sales_order_number"), asc("sales_order_l
 def _continue_totals(rows: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Running sales of one micro-batch, continued from each customer's stored total."""
     local = running_total(rows, "sales_amount", ARRIVAL_ORDER, ["customer_key"],
-                          buckets=[utc_day_number("loaded_at")], name="local")
+                          name="local")
     stored = totals.select(F.struct("customer_key").alias("__ck"), "total")
     joined = local.withColumn("__ck", F.struct("customer_key")).join(stored, "__ck", "left")
     running = F.coalesce(F.col("total") + F.col("local"), F.col("total"), F.col("local"))

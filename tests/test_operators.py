@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -14,8 +15,8 @@ from ledgerlens.operators.constraints import constraint_violations, first_failin
 from ledgerlens.operators.duplicates import duplicate_extras, duplicate_members, exact_copies
 from ledgerlens.operators.groups import distinct_keys, group_min_max, with_group_values
 from ledgerlens.operators.ordering import asc, desc
-from ledgerlens.operators.windows import (number_rows, range_bucket, rank_and_average,
-                                          running_total, top_n_per_group)
+from ledgerlens.operators.windows import (number_rows, rank_and_average, running_total,
+                                          top_n_per_group)
 from tests.sign_ups import SIGN_UPS
 
 def ids(df, col="user_id"):
@@ -96,14 +97,13 @@ BUYERS = [(1, "Ada", "Ng", "Clerk", D(50000)), (2, "Bo", "Li", "Clerk", D(50000)
           (5, "Ed", "Wu", "Pilot", None), (6, "Flo", "Yu", None, D(70000))]
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_rank_and_average(spark, bucketed):
+@pytest.mark.parametrize("ranges", [None, 1, 4])
+def test_rank_and_average(spark, ranges):
     df = spark.createDataFrame(BUYERS, "id int, first string, last string, occ string, "
                                        "income decimal(19,4)")
     df = df.withColumn("full", F.concat("first", "last"))
-    buckets = [F.struct(F.col("income").isNull(), -F.col("income"))] if bucketed else []
     out = rank_and_average(df, ["occ"], "income", [desc("income"), asc("id")], "rn", "avg",
-                           buckets=buckets)
+                           ranges=ranges)
     got = {r.id: (r.full, r.rn, r.avg) for r in out.collect()}
     clerk = 110000 / 3
     assert got[1] == ("AdaNg", 1, pytest.approx(clerk))
@@ -132,36 +132,36 @@ def test_running_totals_per_account_and_table_wide(spark):
     per_account = running_total(df, "amount", order, ["account"], name="rt")
     assert {r.id: r.rt for r in per_account.collect()} == {
         1: D(10), 2: D(30), 3: D(60), 4: D(60), 5: D(55), 6: None, 7: D(7)}
-    table_wide = running_total(df, "amount", order, buckets=[F.col("day")], name="rt")
+    table_wide = running_total(df, "amount", order, name="rt", ranges=3)
     assert {r.id: r.rt for r in table_wide.collect()} == {
         1: D(10), 6: D(10), 2: D(30), 3: D(60), 7: D(67), 4: D(67), 5: D(62)}
 
 
-def test_bucketed_running_total_equals_single_window(spark):
+@pytest.mark.parametrize("shared", [0.0, 0.9])
+def test_running_totals_over_many_ranges_equal_one_window(spark, shared):
+    """Also where most rows share one group and one time, and some are identical copies."""
     rng = random.Random(5)
     rows = []
     for i in range(3000):
         amount = None if rng.random() < 0.1 else D(rng.randint(-500, 5000)) / 100
-        key = None if rng.random() < 0.05 else rng.randint(1, 4)
-        rows.append((i, key, rng.randint(0, 400), amount))
-    df = spark.createDataFrame(rows, "id int, k int, t int, amount decimal(19,4)")
+        key = None if rng.random() < 0.05 else rng.randint(1, 40)
+        rows.append((i, 7, 200, amount) if rng.random() < shared else (i, key, rng.randint(0, 400), amount))
+    df = spark.createDataFrame([*rows, *[(9000, 7, 200, D(1))] * 300], "id int, k int, t int, amount decimal(19,4)")
     order = [asc("t"), asc("id")]
-    plain = {r.id: r.rt for r in running_total(df, "amount", order, ["k"], name="rt").collect()}
-    two_level = running_total(df, "amount", order, ["k"],
-                              buckets=[F.floor(F.col("t") / 7), F.floor(F.col("t") / 49)],
-                              name="rt")
-    assert {r.id: r.rt for r in two_level.collect()} == plain
-    w = Window.partitionBy("k").orderBy("t", "id")
-    numbered = number_rows(df, order, ["k"], buckets=[F.floor(F.col("t") / 13)], name="n")
-    expected = {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
-    assert {r.id: r.n for r in numbered.collect()} == expected
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.withColumns({"rt": F.sum("amount").over(w), "n": F.row_number().over(w).cast("long")})
+    totals = running_total(df, "amount", order, ["k"], name="rt", ranges=11)
+    assert totals.schema["rt"].dataType == plain.schema["rt"].dataType
+    assert Counter(map(tuple, totals.collect())) == Counter(map(tuple, plain.drop("n").collect()))
+    numbered = number_rows(df, order, ["k"], name="n", ranges=11)
+    assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, plain.drop("rt").collect()))
 
 
-def test_range_bucket_is_monotone(spark):
-    df = spark.range(0, 100).withColumn("v", (F.col("id") - 50).cast("double"))
-    bucket = range_bucket("v", [-20.0, 0.0, 0.0, 30.5])
-    got = [r.b for r in df.orderBy("v").select(bucket.alias("b")).collect()]
-    assert got == sorted(got) and got[0] == 0 and got[-1] == 3
+def test_one_repeated_value_is_spread_over_ranges(spark):
+    from ledgerlens.operators.windows import _placed
+    df = spark.range(20_000).select((F.col("id") % 10 > 0).cast("int").alias("rate"), F.lit("x").alias("name"))
+    sizes = [r["count"] for r in _placed(df, ["name"], [desc("rate")], 10).groupBy("__range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 4000
 
 
 def test_constraint_counts(spark):
@@ -223,32 +223,3 @@ def test_group_values_keep_null_group_under_sort_merge_join(spark):
     got = sorted(((r.k is None, r.k or 0, r.v or 0, r.t) for r in out.collect()))
     assert got == [(False, 1, 5, 5), (False, 2, 0, 4), (False, 2, 4, 4), (True, 0, 1, 3),
                    (True, 0, 2, 3)]
-
-
-def test_running_total_null_group_under_sort_merge_join(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = spark.createDataFrame(LEDGER, "id int, account string, day int, amount decimal(19,4)")
-        df = df.withColumn("account", F.when(F.col("account") == "B", None).otherwise(F.col("account")))
-        out = running_total(df, "amount", [asc("day"), asc("id")], ["account"],
-                            buckets=[F.col("day")], name="rt")
-        assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
-        assert {r.id: r.rt for r in out.collect()} == {
-            1: D(10), 2: D(30), 3: D(60), 4: D(60), 5: D(55), 6: None, 7: D(7)}
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.parametrize("rows_per_bucket", [10, 10_000])
-def test_quantile_buckets_rank_like_one_window(spark, rows_per_bucket):
-    from ledgerlens.operators.windows import with_quantile_bucket
-    rng = random.Random(9)
-    rows = [(i, None if rng.random() < 0.1 else D(rng.randint(-300, 300))) for i in range(400)]
-    df = spark.createDataFrame(rows, "id int, p decimal(30,4)")
-    ranged = with_quantile_bucket(df, -F.col("p"), "b", rows_per_bucket)
-    order = [desc("p", nulls_last=True), asc("id")]
-    got = {r.id: r.n for r in number_rows(ranged, order, buckets=[F.col("b")], name="n").collect()}
-    w = Window.orderBy(F.col("p").desc_nulls_last(), F.col("id"))
-    assert got == {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}

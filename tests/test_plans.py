@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.groups import group_min_max
-from ledgerlens.operators.ordering import asc
-from ledgerlens.operators.windows import running_total
 from ledgerlens.plans import buyer_reports, employee_reports, sales_reports, user_reports
 
 
@@ -43,17 +41,12 @@ def test_group_extremes_scan_once_and_shuffle_once(spark, sf001):
 
 
 def test_table_wide_running_total_keeps_detail_rows_spread(spark, sf001):
+    """The rows are windowed by range; one task reads only the totals of the ranges."""
     sales = sales_reports.read_sales(spark, sf001)
-    plan = plan_text(sales_reports.global_running_sales(sales))
-    # The only single-partition step is the prefix over the small day table.
-    window_inputs = re.findall(r"Window \[sum\(__v", plan)
-    assert window_inputs
-    unbucketed = running_total(sales, "sales_amount", [asc("order_date"), asc("loaded_at")])
-    assert "Exchange SinglePartition" in plan_text(unbucketed)
-    for line in plan.splitlines():
-        if "Exchange SinglePartition" in line:
-            depth = len(line) - len(line.lstrip(" :+-"))
-            assert depth > 0
+    plan = plan_text(sales_reports.global_running_sales(sales)).splitlines()
+    detail = [line for line in plan if "Window [" in line and "__at" in line]
+    assert detail and all("__range" in line for line in detail)
+    assert not any("Exchange SinglePartition" in line for line in plan)
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
@@ -63,7 +56,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 def test_rank_with_mean_reads_detail_rows_once(spark, sf001):
     plan = plan_text(buyer_reports.buyer_income_rank(spark, sf001))
-    wide = [s for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "first_name" in s]
+    wide = [s for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "full_name" in s]
     assert len(wide) == 1
 
 

@@ -46,9 +46,9 @@ def test_extras_count_and_subset(spark, rows):
 def test_running_total_ends_at_group_total_and_ignores_partitioning(spark, rows):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "seq int, " + SCHEMA)
     order = [asc("id"), asc("seq")]
-    run = running_total(df, "v", order, ["name"], buckets=[F.floor(F.col("id") / 4)], name="rt")
+    run = running_total(df, "v", order, ["name"], name="rt", ranges=4)
     again = running_total(df.repartition(3), "v", order, ["name"],
-                          buckets=[F.floor(F.col("id") / 4)], name="rt")
+                          name="rt", ranges=4)
     assert sorted(map(tuple, run.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
     totals = {r.name: r.t for r in with_partition_total(df, ["name"], "v", "t").collect()}
     last = number_rows(run, order, ["name"], name="n").groupBy("name").agg(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from ledgerlens.operators import windows
 from ledgerlens.plans import buyer_reports as b
 from ledgerlens.plans import employee_reports as e
 from ledgerlens.plans import sales_reports as s
@@ -63,21 +66,16 @@ def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job, sql", [
-    (s.customer_running_sales, s.CUSTOMER_RUNNING_SALES_SQL),
-    (s.global_running_sales, s.GLOBAL_RUNNING_SALES_SQL),
-], ids=["customer", "global"])
-def test_running_sales_over_many_time_ranges(spark, data_root, folder_name, job, sql):
+def test_running_sales_and_rankings_over_many_ranges(spark, data_root, folder_name, monkeypatch):
     folder = f"{data_root}/{folder_name}"
-    assert_same(job(s.read_sales(spark, folder), rows_per_range=700), folder, sql)
+    monkeypatch.setattr(windows, "_placed", partial(_in_ranges, windows._placed))
+    for query, sql in ((s.customer_cumulative_sales, s.CUSTOMER_RUNNING_SALES_SQL),
+                       (s.global_cumulative_sales, s.GLOBAL_RUNNING_SALES_SQL),
+                       (s.customer_profit_rank, s.PROFIT_RANK_PER_CUSTOMER_SQL),
+                       (b.buyer_income_rank, b.INCOME_RANK_PER_OCCUPATION_SQL),
+                       (e.employee_pay_rank, e.PAY_RANK_SQL)):
+        assert_same(query(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_rankings_over_many_ranges(spark, data_root, folder_name, monkeypatch):
-    folder = f"{data_root}/{folder_name}"
-    monkeypatch.setattr(b, "ROWS_PER_KEY_RANGE", 97)
-    monkeypatch.setattr(e, "ROWS_PER_RANGE", 23)
-    monkeypatch.setattr(s, "ROWS_PER_RANK_RANGE", 101)
-    assert_same(b.buyer_income_rank(spark, folder), folder, b.INCOME_RANK_PER_OCCUPATION_SQL)
-    assert_same(e.employee_pay_rank(spark, folder), folder, e.PAY_RANK_SQL)
-    assert_same(s.customer_profit_rank(spark, folder), folder, s.PROFIT_RANK_PER_CUSTOMER_SQL)
+def _in_ranges(placed, df, keys, order, ranges):
+    return placed(df, keys, order, 7)

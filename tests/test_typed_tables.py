@@ -50,3 +50,19 @@ def test_rules_without_a_key(spark):
     df = spark.createDataFrame([("abc",), (None,), ("ab  ",)], "a string")
     got = {r.rule: r.violations for r in declared_violations(df, spec).collect()}
     assert got == {"primary_key": 0, "not_null": 1, "max_length": 1}
+
+
+@pytest.mark.parametrize("schema", ["user_id int, user_name string", SCHEMA + ", note string"])
+def test_a_batch_of_another_width_is_refused(spark, tmp_path, schema):
+    name = _fresh(spark, tmp_path)
+    row = (8, "Gus", None, "a note")[: schema.count(",") + 1]
+    with pytest.raises(ValueError, match="columns"):
+        append_rows(spark, spark.createDataFrame([row], schema), name, USERS)
+    assert spark.table(name).count() == len(SIGN_UPS)
+
+
+def test_columns_of_one_name_are_matched_by_position(spark, tmp_path):
+    name = _fresh(spark, tmp_path)
+    batch = spark.createDataFrame([(8, "Gus", "gus@example.com")], SCHEMA).toDF("a", "b", "b")
+    assert append_rows(spark, batch, name, USERS) == 1
+    assert spark.table(name).where("user_id = 8").first().email == "gus@example.com"
