@@ -9,12 +9,11 @@ Candidates are confirmed on the full shingle sets.
 
 Equal sets are one class from the start, and the members of a table key are
 first compared with one of them only, so a large group of copies costs a row
-per member, not per pair. Members that did not join the key's largest group
-are then compared with the others under the key. Where those are many, each
-member is described by its differences from one pivot instead. A document too
-far from the pivot can only be linked with one that has enough of the same
-differences, so an index of the first few differences finds every such pair
-and no other comparison is needed.
+per member, not per pair. Where members are then still in different groups,
+each is described by its differences from one pivot. A document too far from
+the pivot can only be linked with one that has enough of the same differences,
+so an index of the first few differences finds every such pair and no other
+comparison is needed.
 """
 
 from __future__ import annotations
@@ -24,22 +23,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bytetext import Texts, mix, range_hashes, slices
 from ledgerlens.llm.storage import stored
 from ledgerlens.operators.graph import connected_components
-from ledgerlens.operators.groups import broadcast_if_small
 
 COLLECTIONS = 12  # on each side; a pair at 0.85 shares no table about once in 20,000
 HASHES = 3  # minhashes in each collection
 CENTRE_ORDERS = 4  # orders that pick the member of a key that others are first compared with
-CROWD = 50  # unlinked members of a key above which their differences from a pivot are indexed
 PIVOT_CHOICES = 256  # members at most from which a pivot is picked; the pivot affects speed only
 SKETCH_SLACK = 0.25  # about six standard errors of the similarity estimated from all minhashes
 
-_SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, left array<long>, right array<long>, sketch binary"
+_SIGNATURE = "row long, doc_id long, n_shingles long, set_low long, set_high long, left array<long>, right array<long>, sketch binary"
 
 _DIFFERENCES = ("largest long, a long, b long, component_a long, component_b long, size long, near boolean, "
                 "seeks array<long>, offers array<long>")
@@ -76,7 +73,6 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     seeds = mix(np.arange(1, 2 * COLLECTIONS * HASHES + 1, dtype=np.uint64))
     for batch in batches:
-        ids = batch.column("doc_id")
         for texts in slices(batch.column("text")):
             grams, first = shingle_sets(texts, words)
             full = np.flatnonzero(np.diff(first))
@@ -101,9 +97,9 @@ def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Re
             for i, row in zip(full, (least >> np.uint64(40)).astype(np.uint8), strict=True):
                 sketch[i] = row.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(texts.first, len(texts)), pa.array(np.diff(first).astype(np.int64)),
+                [*(batch.column(c).slice(texts.first, len(texts)) for c in ("row", "doc_id")), pa.array(np.diff(first).astype(np.int64)),
                  pa.array(digest[0]), pa.array(digest[1]), *sides, pa.array(sketch, pa.binary())],
-                names=["doc_id", "n_shingles", "set_low", "set_high", "left", "right", "sketch"])
+                names=["row", "doc_id", "n_shingles", "set_low", "set_high", "left", "right", "sketch"])
 
 
 def _alike_sketches(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -189,25 +185,25 @@ def _table_keys(classes: DataFrame) -> DataFrame:
 
     Entries of a collection that no other class has are dropped before the two
     sides are combined, so a document unlike all others yields no table key.
+    Counts are stored before they are joined: Spark can then split a frequent key.
     """
     halves = classes.select("node", F.explode(F.concat(
         F.transform("left", lambda x: F.struct(F.lit(True).alias("is_left"), x.alias("half"))),
         F.transform("right", lambda x: F.struct(F.lit(False).alias("is_left"), x.alias("half"))))).alias("e")
         ).select("node", "e.*")
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    sides = halves.join(shared.hint("merge"), "half").groupBy("node").agg(
+    shared = stored(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared-halves")
+    sides = halves.join(shared, "half").groupBy("node").agg(
         F.collect_list(F.when(F.col("is_left"), F.col("half"))).alias("left"),
         F.collect_list(F.when(~F.col("is_left"), F.col("half"))).alias("right"))
-    keys = (sides.select("node", "right", F.explode("left").alias("l"))
-            .select("node", "l", F.explode("right").alias("r"))
-            .select("node", F.xxhash64("l", "r").alias("key")))
-    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("size"))
-    return stored(keys.join(several.hint("merge"), "key").select("key", "node").join(sizes.hint("merge"), "node"),
+    keys = stored(sides.select("node", "right", F.explode("left").alias("l"))
+                  .select("node", "l", F.explode("right").alias("r"))
+                  .select("node", F.xxhash64("l", "r").alias("key")), "all-keys")
+    several = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+    return stored(keys.join(several, "key").join(classes.select("node", F.col("n_shingles").alias("size")), "node"),
                   "table-keys")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of ``pairs`` that are linked."""
     sketches = classes.select("node", "sketch")
     likely = stored(
@@ -215,13 +211,15 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
         .join(sketches.toDF("b", "sketch_b").hint("merge"), "b")
         .mapInArrow(partial(_alike_sketches, least=percent / 100 - SKETCH_SLACK), "a long, b long"),
         "likely-pairs")
-    texts = _texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    texts = _texts_of(likely.select(F.explode(F.array("a", "b")).alias("node")), texts)
     return stored(_with_texts(likely, texts).mapInArrow(
         partial(_linked, words=words, percent=percent), "a long, b long").distinct(), "links")
 
 
-def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    return stored(docs.join(nodes.distinct().hint("merge"), "doc_id").select("doc_id", "text"), "candidate-texts")
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each of ``nodes``, once."""
+    return stored(texts.join(stored(nodes.distinct(), "candidates"), "node").groupBy("node").agg(
+        F.min("text").alias("text")), "candidate-texts")
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -237,49 +235,58 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of near copies that each document belongs to.
+def _row_key() -> Column:
+    """Tells rows apart by id and text: ids of documents merged from several sources may clash."""
+    return F.xxhash64("doc_id", "text")
 
-    ``docs`` has ``doc_id`` and ``text``. Two documents are linked when
-    ``100 * intersection >= percent * union`` over their sets of distinct
-    ``words``-word shingles. Returns a row per document: ``doc_id,
-    n_shingles, component_id`` (the smallest id reachable over links, itself
-    included) and ``kept`` (whether that is its own id). Rows that share a
-    ``doc_id`` count as one document. A document without words, or without an
-    id, is linked with nothing and kept.
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``row, doc_id, n_shingles`` of every document and ``first``, the first ``doc_id, row`` of its group.
+
+    ``first`` is NULL for a document without words or without an id.
     """
-    signatures = stored(docs.select("doc_id", "text").mapInArrow(partial(_signatures, words=words), _SIGNATURE),
-                        "signatures")
-    linkable = signatures.where("n_shingles > 0 and doc_id is not null")
+    signatures = stored(docs.select(_row_key().alias("row"), "doc_id", "text").mapInArrow(
+        partial(_signatures, words=words), _SIGNATURE), "signatures")
     same_set = ["n_shingles", "set_low", "set_high"]
-    copies = linkable.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
-    # One row per class of equal sets: that of its smallest id.
-    classes = stored(linkable.join(copies.hint("merge"), same_set).where("doc_id = node")
-                     .dropDuplicates(["node", *same_set]), "set-classes")
+    # One row per class of equal sets. Their minhashes are equal too.
+    classes = stored(signatures.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
+        F.min(F.struct("doc_id", "row")).alias("first"), *(F.any_value(c).alias(c) for c in ("left", "right", "sketch"))
+        ).withColumn("node", F.col("first.row")), "set-classes")
     keys = _table_keys(classes)
 
     # A few orders of the nodes make few centres, so that most pairs recur under many keys.
     order = F.xxhash64("node", F.pmod("key", F.lit(CENTRE_ORDERS)))
-    centres = keys.groupBy("key").agg(F.min_by("node", order).alias("a"), F.min_by("size", order).alias("size_a"))
-    stars = _ordered_pairs(keys.join(centres.hint("merge"), "key").withColumnRenamed("node", "b").where(
+    centres = stored(keys.groupBy("key").agg(F.min_by("node", order).alias("a"), F.min_by("size", order).alias("size_a")),
+                     "centres")
+    stars = _ordered_pairs(keys.join(centres, "key").withColumnRenamed("node", "b").where(
         (F.col("a") != F.col("b")) & _sizes_allow("size", "size_a", percent)))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(_row_key().alias("node"), "text")
     links = _confirmed(stored(stars, "first-pairs"), classes, texts, words, percent)
-    nodes = classes.select("node").distinct()
+    nodes = classes.select("node")
     groups = stored(_components(links, nodes), "first-groups")
 
     rest = _pairs_across(keys, groups, texts, words, percent)
     links = links.unionByName(_confirmed(stored(rest, "other-pairs"), classes, texts, words, percent))
-    # Rows that repeat an id with other words tie their classes together.
-    same_id = linkable.join(copies.hint("merge"), same_set).where("doc_id <> node").select(
-        F.col("node").alias("a"), F.col("doc_id").alias("b")).join(
-        nodes.withColumnRenamed("node", "b").hint("merge"), "b").select("a", "b").distinct()
-    groups = _components(links.unionByName(same_id), nodes)
-
-    by_set = copies.join(groups.hint("merge"), "node").groupBy(*same_set).agg(F.min("component").alias("component_id"))
-    return (signatures.join(by_set.hint("merge"), same_set, "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    members = classes.select(*same_set, "node", "first").join(_components(links, nodes), "node")
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    by_set = stored(members.drop("first").join(firsts, "component").select(*same_set, "first"), "set-groups")
+    linked = F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first")
+    return signatures.join(by_set, same_set, "left").select("row", "doc_id", "n_shingles", linked)
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of near copies that each document belongs to.
+
+    ``docs`` has ``doc_id`` and ``text``. Two documents are linked when
+    ``100 * intersection >= percent * union`` over their sets of distinct
+    ``words``-word shingles. Returns a row per document: ``doc_id,
+    n_shingles, component_id`` (the smallest id reachable over links, itself
+    included) and ``kept`` (whether that is its own id). Rows that share a
+    ``doc_id`` are documents of their own, linked by their texts only. A
+    document without words, or without an id, is linked with nothing.
+    """
+    return (_grouped(docs, words, percent)
+            .select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -293,65 +300,54 @@ def _ordered_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_across(keys: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs under one key whose ends are in different groups, each pair once.
+    """Pairs that share a key, are in different groups and may be linked, each pair once.
 
-    Only members outside a key's largest group look for partners, so a large
-    group costs its size times the few outsiders. Where outsiders are many,
-    only those pairs are made that can be linked by their differences.
+    All members of the keys around one large group are described by their
+    differences from a pivot, so the work grows with the members and not with
+    their pairs. A key of two members has nothing left to compare.
     """
-    grouped = stored(keys.join(groups.hint("merge"), "node"), "grouped-keys")
-    per_key = (grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
-               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                   F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("outsiders"))
-               .where("outsiders > 0"))
-    crowds = (per_key.groupBy("largest").agg((F.sum(F.col("outsiders") * F.col("members")) / F.sum("members")).alias("met"))
-              .where(F.col("met") > CROWD).select("largest", F.lit(True).alias("crowded")))
-    per_key = per_key.join(broadcast_if_small(crowds, 100_000), "largest", "left")
-    member = stored(grouped.join(per_key.hint("merge"), "key").drop("outsiders"), "open-keys")
-
-    few = member.where("crowded is null").drop("crowded", "members")
-    outside = few.where("component <> largest").select(
-        "key", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("size").alias("size_b"))
-    pairs = outside.join(few.withColumnRenamed("node", "a").hint("merge"), "key").where(
-        F.expr("component <> component_b and (component = largest or a < b)") & _sizes_allow("size", "size_b", percent))
-    return _ordered_pairs(pairs.select("a", "b").unionByName(
-        _pairs_in_crowds(member.where("crowded"), texts, words, percent)))
-
-
-def _pairs_in_crowds(member: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of members around one largest group that their differences from its pivot allow to be linked."""
-    around = stored(member.groupBy("largest", "node", "component").agg(F.sum("members").alias("met")), "crowds")
-    texts = _texts_of(around.select(F.col("node").alias("doc_id")), texts)
+    grouped = stored(keys.join(groups, "node"), "grouped-keys")
+    open_keys = stored(grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
+                       .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                           F.sum("n").alias("members"), F.count("*").alias("parts"))
+                       .where("parts > 1 and members > 2").drop("parts"), "open-keys")
+    around = stored(grouped.join(open_keys, "key").groupBy("largest", "node", "component").agg(
+        F.sum("members").alias("met")), "around-groups")
+    texts = _texts_of(around.select("node"), texts)
     # Those that meet most others are the least edited. From the most typical one, others differ by their own edits only.
-    most = broadcast_if_small(around.groupBy("largest").agg(F.max("met").alias("met")), 100_000)
+    most = stored(around.groupBy("largest").agg(F.max("met").alias("met")), "most-met")
     choices = (around.join(most, ["largest", "met"])
                .groupBy("largest", F.pmod(F.xxhash64("node"), F.lit(PIVOT_CHOICES)).alias("share"))
                .agg(F.min(F.struct("node", "component")).alias("one")).select("largest", "one.*"))
-    pivots = (choices.join(texts.withColumnRenamed("doc_id", "node").hint("merge"), "node")
-              .select("largest", "node", "component", "text").groupBy("largest")
-              .applyInArrow(_most_typical(words), "largest long, a long, component_a long"))
-    pairs = around.join(broadcast_if_small(pivots, 100_000), "largest").select(
+    pivots = stored(choices.join(texts.hint("merge"), "node").select("largest", "node", "component", "text")
+                    .groupBy("largest").applyInArrow(_most_typical(words), "largest long, a long, component_a long"), "pivots")
+    pairs = around.join(pivots, "largest").select(
         "largest", "a", F.col("node").alias("b"), "component_a", F.col("component").alias("component_b"))
     found = stored(_with_texts(pairs, texts).mapInArrow(
         partial(_differences, words=words, percent=percent), _DIFFERENCES), "differences")
     seeking = found.select("largest", F.col("b").alias("a"), F.col("component_b").alias("component_a"),
                            F.col("size").alias("size_a"), F.explode("seeks").alias("shingle"))
     offered = found.select("largest", "b", "component_b", "size", F.explode("offers").alias("shingle"))
+    # A difference that only one group has links nothing new, however many of its members have it.
+    across = stored(offered.groupBy("largest", "shingle").agg(
+        F.min("component_b").alias("low"), F.max("component_b").alias("high")), "difference-groups")
+    seeking = stored(seeking.join(across, ["largest", "shingle"]).where(
+        "component_a <> low or component_a <> high").drop("low", "high"), "seeking")
     met = seeking.join(offered.hint("merge"), ["largest", "shingle"]).where(
         (F.col("component_a") != F.col("component_b")) & _sizes_allow("size", "size_a", percent))
-    return met.select("a", "b").unionByName(found.where("near and component_a <> component_b").select("a", "b"))
+    return _ordered_pairs(met.select("a", "b").unionByName(
+        found.where("near and component_a <> component_b").select("a", "b")))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, with all columns of ``docs``.
 
-    The document with the smallest id stays; of rows that share an id, one.
-    Documents without an id all stay.
+    The document with the smallest id stays; of identical rows, one. Unrelated
+    texts that share an id all stay, as do documents without words or without an id.
     """
-    columns = docs.columns
-    kept = near_duplicates(docs, words, percent).where("kept and doc_id is not null").select(
-        F.col("doc_id").alias("__kept")).distinct()
-    named = docs.join(kept.hint("merge"), F.col("doc_id") == F.col("__kept"), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(*(F.col(c) for c in columns if c != "doc_id"))
-    first = named.withColumn("__row", F.row_number().over(order)).where("__row = 1")
-    return first.select(*columns).unionByName(docs.where("doc_id is null"))
+    stays = stored(_grouped(docs, words, percent).where("first is null or row = first.row").groupBy("row").agg(
+        (F.count("first") > 1).alias("repeated")), "kept-rows")
+    # Columns of any name may come with the documents, so they travel in a struct.
+    left = docs.select(_row_key().alias("row"), F.struct("*").alias("doc")).join(stays, "row")
+    once = left.where("repeated").groupBy("row").agg(F.min("doc").alias("doc"))
+    return left.where("not repeated").select("doc.*").unionByName(once.select("doc.*"))

@@ -8,7 +8,6 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlens.llm import near_duplicates as module
 from ledgerlens.llm.near_duplicates import differences, near_duplicates, without_near_duplicates
 
 
@@ -25,9 +24,7 @@ def expected(rows, n, percent):
     for a in range(len(sets)):
         for b in range(a):
             x, y = sets[a][1], sets[b][1]
-            same_id = sets[a][0] is not None and sets[a][0] == sets[b][0] and x and y
-            if None not in (sets[a][0], sets[b][0]) and x and y and (
-                    same_id or 100 * len(x & y) >= percent * len(x | y)):
+            if None not in (sets[a][0], sets[b][0]) and x and y and 100 * len(x & y) >= percent * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     smallest = {g: min((sets[k][0] for k in range(len(sets)) if group[k] == g and sets[k][0] is not None),
                        default=None) for g in group}
@@ -54,9 +51,8 @@ def made_up_texts():
     return [*enumerate(rows, 1), (7, "another text with the id of an earlier row"), (None, rows[0]), (None, None)]
 
 
-@pytest.mark.parametrize("words, percent, crowd", [(3, 85, module.CROWD), (5, 80, module.CROWD), (3, 85, 0), (5, 80, 0)])
-def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, words, percent, crowd):
-    monkeypatch.setattr(module, "CROWD", crowd)
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string")
     got = near_duplicates(docs.repartition(4), words, percent)
@@ -86,11 +82,19 @@ def test_linked_sets_far_from_a_pivot_meet_in_their_differences(percent):
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(
         [(4, "a b c d e f", 1), (2, "A b c d e f", 2), (3, "other words", 3), (3, "other words", 3),
-         (None, "a b c d e f", 4), (9, None, 5)], "doc_id long, text string, component long")
+         (None, "a b c d e f", 4), (9, None, 5), (9, None, 5)], "doc_id long, text string, row long")
     got = without_near_duplicates(docs)
     assert got.columns == docs.columns
     assert sorted((tuple(r) for r in got.collect()), key=str) == [
-        (2, "A b c d e f", 2), (3, "other words", 3), (9, None, 5), (None, "a b c d e f", 4)]
+        (2, "A b c d e f", 2), (3, "other words", 3), (9, None, 5), (9, None, 5), (None, "a b c d e f", 4)]
+
+
+def test_unrelated_texts_that_share_an_id_all_stay(spark):
+    rows = [(7, "one text about rivers and their long way to the sea"), (7, "quite another text on how bread is baked"),
+            (8, "one text about rivers and their long way to the sea"), (7, "Quite another text on how bread is baked")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.text.lower() for r in without_near_duplicates(docs).collect()} == {r[1].lower() for r in rows}
+    assert without_near_duplicates(docs).count() == 2
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
