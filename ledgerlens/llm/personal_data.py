@@ -2,9 +2,10 @@
 
 Patterns find emails, IP addresses, card and phone numbers exactly. A
 conditional random field over word shapes adds what they miss, such as a phone
-number without a country code. It is trained from a small labelled table and
-labels all lines that hold a digit or an ``@`` (no other line can hold one of
-the four kinds), many lines at a time.
+number without a country code or an address spelled out ("ann at example dot
+org"). It is trained from a small labelled table and labels all lines that hold
+a digit, an ``@`` or the word "dot" (no other line can hold one of the four
+kinds), many lines at a time.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.personal_data_examples import EXAMPLES
+from ledgerlens.llm.personal_data_examples import EXAMPLES, number_lines
 
 KINDS = ("email", "ip", "card", "phone")
 SLOTS = 1 << 12
-CAUTION = 2.0  # log-odds by which a kind must beat plain text
+CAUTION = 2.0  # log-odds by which a span must beat plain text
 BATCH_WORDS = 50_000
 
 Span = tuple[int, int, int]  # index of the kind, start, end
@@ -34,7 +35,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARK = re.compile("[0-9@]")
+_MARK = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b")
+_SPELLED = re.compile(r"[\w.+-]+ \(?at\)? [\w-]+(?: \(?dot\)? [\w-]+)+", re.IGNORECASE)
 _WORD = re.compile(r"[^ \t-\r]+")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
@@ -49,6 +51,11 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _is_byte(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Emails, IP addresses, card and phone numbers by pattern, in that order."""
     found, end = [], 0
@@ -61,8 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((0, start, end))
     if not _MARK.search(text):
         return found
-    found += [(1, *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 16 and _is_card(m[0])]
     found += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
     return found
@@ -71,19 +77,32 @@ def pattern_spans(text: str) -> list[Span]:
 _CLASSES = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"),
                           **dict.fromkeys("bcdefghijklmnopqrstuvwxyz", "a")})
 _RUNS = re.compile(r"([a-zA-Z])\1+")
-FEATURES = 5
+FEATURES = 10
 
 
 def word_features(words: Sequence[str]) -> np.ndarray:
-    """Slots of the features of every word: its shape, the shapes beside it, counts of digits."""
+    """Slots of the features of every word.
+
+    These are its shape, the words and shapes beside it and its digits. Words of
+    a run of numbers also know the whole run and the word before it, which tell
+    a phone number written in groups from other numbers.
+    """
     shapes = [_RUNS.sub(r"\1", w.translate(_CLASSES))[:24] for w in words]
-    rows = []
+    plain = ["" if "0" in s else w.lower().strip("():.,;") for w, s in zip(words, shapes, strict=True)]
+    digits = [s.count("0") if len(s) < 24 else len(_NOT_DIGIT.sub("", w)) for w, s in zip(words, shapes, strict=True)]
+    rows, end = [], 0
     for k, (word, shape) in enumerate(zip(words, shapes, strict=True)):
-        digits = sum(c == "0" for c in word.translate(_CLASSES))
+        if k >= end:
+            before, end = plain[k - 1] if k else "", k + 1
+            while digits[k] and end < len(words) and digits[end]:
+                end += 1
+            run = f"{min(sum(digits[k:end]), 20)}|{min(end - k, 6)}" if digits[k] else ""
+        after = plain[k + 1] if k + 1 < len(words) else ""
         parts = (f"s{shape}", f"b{shapes[k - 1] if k else ''}|{shape[:6]}",
                  f"a{shapes[k + 1] if k + 1 < len(words) else ''}|{shape[:6]}",
-                 f"d{min(digits, 20)}{'@' in word}{_is_card(word) if digits > 15 else ''}",
-                 f"p{re.sub('[a-zA-Z0-9]+', 'x', word)[:12]}")
+                 f"d{min(digits[k], 20)}{'@' in word}{_is_card(word) if digits[k] > 15 else ''}",
+                 f"p{re.sub('[a-zA-Z0-9]+', 'x', word)[:12]}",
+                 f"v{before}|{digits[k] > 0}", f"w{plain[k]}", f"n{after}", f"r{run}", f"l{run and before}|{run}")
         rows.append([zlib.crc32(p.encode()) % SLOTS for p in parts])
     return np.array(rows, np.int32).reshape(-1, FEATURES)
 
@@ -95,8 +114,8 @@ class ChainField:
         self.emission = np.zeros((SLOTS, len(KINDS) + 1))
         self.transition = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
-    def train(self, rows: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int = 40, rate: float = 0.3,
-              decay: float = 1e-3) -> None:
+    def train(self, rows: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int = 12, rate: float = 0.3,
+              decay: float = 1e-4) -> None:
         """Adaptive gradient ascent on the log-likelihood; a row is (features, labels) of a line."""
         square = [np.full(w.shape, 1e-6) for w in (self.emission, self.transition)]
         for _ in range(epochs):
@@ -134,6 +153,9 @@ class ChainField:
     def decode(self, lines: Sequence[np.ndarray]) -> list[np.ndarray]:
         """The best labels of every line (an array of word features), by Viterbi over all lines at once."""
         order = np.argsort([-len(f) for f in lines], kind="stable")
+        begin = np.where(np.arange(len(KINDS) + 1) > 0, -CAUTION, 0.0)
+        move = self.transition.copy()
+        move[0] += begin
         sizes = np.array([len(lines[k]) for k in order])
         labels, start = [np.zeros(0, np.int8)] * len(lines), 0
         while start < len(order):
@@ -142,12 +164,12 @@ class ChainField:
             scores = np.zeros((longest, len(group), len(KINDS) + 1))
             for column, k in enumerate(group):
                 scores[: len(lines[k]), column] = self.emission[lines[k]].sum(axis=1)
-            scores[:, :, 0] += CAUTION
+            scores[:1] += begin
             come = np.zeros(scores.shape, np.int8)
             inside = np.arange(longest)[:, None] < sizes[start:end]
             best = scores[0] if longest else np.zeros((len(group), len(KINDS) + 1))
             for t in range(1, longest):
-                ways = best[:, :, None] + self.transition
+                ways = best[:, :, None] + move
                 come[t] = ways.argmax(axis=1)
                 best = np.where(inside[t][:, None], ways.max(axis=1) + scores[t], best)
             now, found = best.argmax(axis=1), np.zeros((longest, len(group)), np.int8)
@@ -170,7 +192,10 @@ def parse_example(line: str) -> tuple[list[str], np.ndarray]:
     return words, np.array(labels)
 
 
-def train_on(examples: Iterable[str] = EXAMPLES) -> ChainField:
+LABELLED = (*EXAMPLES * 4, *number_lines())
+
+
+def train_on(examples: Iterable[str] = LABELLED) -> ChainField:
     field = ChainField()
     field.train([(word_features(words), labels) for words, labels in map(parse_example, examples) if words])
     return field
@@ -191,13 +216,17 @@ def _tagged_spans(words: list[re.Match], labels: np.ndarray) -> Iterator[Span]:
     while k < len(words):
         kind, first = labels[k], k
         k += 1
-        while k < len(words) and labels[k] == kind and kind > 2:
+        # An address or a number written in several words is one span; plain emails and IP addresses are one word.
+        while k < len(words) and labels[k] == kind and (kind > 2 or kind == 1 and "@" not in words[k - 1][0] + words[k][0]):
             k += 1
-        if kind:
-            text = words[first].string[words[first].start(): words[k - 1].end()]
-            if _MARK.search(text):
-                start = words[first].start() + len(text) - len(text.lstrip("\"'<[{,;:.!?*#$%&|"))
-                yield int(kind) - 1, start, start + len(text.strip("\"'<>[]{},;:.!?*#$%&|"))
+        text = words[first].string[words[first].start(): words[k - 1].end()] if kind else ""
+        if kind == 1 and k - first > 1:
+            spelled = _SPELLED.search(text)
+            if spelled:
+                yield 0, words[first].start() + spelled.start(), words[first].start() + spelled.end()
+        elif _MARK.search(text):
+            start = words[first].start() + len(text) - len(text.lstrip("\"'<[{,;:.!?*#$%&|"))
+            yield int(kind) - 1, start, start + len(text.strip("\"'<>[]{},;:.!?*#$%&|"))
 
 
 def find_spans(texts: Sequence[str | None], field: ChainField) -> list[tuple[list[Span], list[Span]]]:
@@ -234,7 +263,7 @@ def _report(batches: Iterable[pa.RecordBatch], field: ChainField) -> Iterator[pa
             names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
 
-def personal_data(docs: DataFrame, examples: Iterable[str] = EXAMPLES) -> DataFrame:
+def personal_data(docs: DataFrame, examples: Iterable[str] = LABELLED) -> DataFrame:
     """Where each document holds personal data.
 
     Returns ``doc_id``, the number of spans by pattern (``n_email, n_ip,
@@ -266,6 +295,6 @@ def _mask(batches: Iterable[pa.RecordBatch], field: ChainField) -> Iterator[pa.R
         yield batch.set_column(place, batch.schema.field(place), pa.array(masked, batch.schema.field(place).type))
 
 
-def without_personal_data(docs: DataFrame, examples: Iterable[str] = EXAMPLES) -> DataFrame:
+def without_personal_data(docs: DataFrame, examples: Iterable[str] = LABELLED) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by the name of its kind."""
     return docs.mapInArrow(partial(_mask, field=train_on(examples)), docs.schema)

@@ -56,9 +56,10 @@ def test_decoding_finds_the_best_of_all_labellings():
     field.transition = rng.normal(0, 1, field.transition.shape)
     lines = [word_features([f"w{rng.integers(9)}" for _ in range(n)]) for n in (3, 1, 5, 4, 0)]
     for line, got in zip(lines, field.decode(lines), strict=True):
-        score = field.emission[line].sum(axis=1).reshape(-1, 5) + np.array([2.0, 0, 0, 0, 0])
+        score = field.emission[line].sum(axis=1).reshape(-1, 5)
         value = lambda ls: sum(score[i, x] for i, x in enumerate(ls)) + sum(
-            field.transition[a, b] for a, b in zip(ls, ls[1:], strict=False))
+            field.transition[a, b] for a, b in zip(ls, ls[1:], strict=False)) - 2.0 * sum(
+            b > 0 and a == 0 for a, b in zip((0, *ls), ls, strict=False))
         assert tuple(got) == max(product(range(5), repeat=len(line)), key=value)
 
 
@@ -71,6 +72,26 @@ def test_held_out_lines_are_tagged():
     assert [spans for _, spans in find_spans(clean, field)] == [[], [], [], []]
 
 
+def test_common_phone_formats_are_found_in_new_sentences():
+    field, rng = train_on(), random.Random(3)
+    formats = ["5550100{}", "020 7946 0{}", "01 23 45 6{} 89", "(555) 010-0{}", "555.010.0{}", "0171 555 0{}"]
+    sentences = ["you can call {} until ten", "his phone is {}, ask for Kim", "Tel: {}", "ring {} when you arrive"]
+    numbers = [f.format(rng.randint(100, 999)) if "6{}" not in f else f.format(rng.randint(0, 9)) for f in formats * 10]
+    lines = [rng.choice(sentences).format(n) for n in numbers]
+    found = [[line[a:b] for _, a, b in spans] for line, (_, spans) in zip(lines, find_spans(lines, field), strict=True)]
+    assert sum(f == [n] for f, n in zip(found, numbers, strict=True)) >= 54
+    spelled = ["jane at example dot org", "ask tom at postbox dot com today"]
+    assert [len(spans) for _, spans in find_spans(spelled, field)] == [1, 1]
+    others = ["order {}0000 has {} parts", "the year {} had {} storms", "line {} of table {}", "{} 0{} {}", "it took {}.{} s"]
+    clean = [rng.choice(others).format(*(rng.randint(100, 2000) for _ in range(3))) for _ in range(100)]
+    assert sum(bool(spans) for _, spans in find_spans(clean, field)) <= 3
+
+
+def test_very_long_numbers_are_handled():
+    text = "v 1.2.3." + "0" * 5000 + "1 and 1.2.3." + "9" * 5000
+    assert pattern_spans(text) == [(1, 2, 5009)]
+
+
 def test_report_and_masking(spark):
     rows = [(1, "é a.b@example.com and 192.0.2.9, 4111 1111 1111 1111\n+1 (555) 010-0142"), (2, None), (2, ""),
             (None, "nothing here")]
