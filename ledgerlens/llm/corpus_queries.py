@@ -15,10 +15,12 @@ from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.outliers import structure_verdicts
 from ledgerlens.llm.packing import packed_sequences
 from ledgerlens.llm.personal_data import personal_data
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.quality import document_quality
 from ledgerlens.llm.repeated_lines import repeated_stretches
 from ledgerlens.llm.repeated_strings import without_repeated_strings
 from ledgerlens.llm.top_matches import top_matches
+from ledgerlens.llm.whitening import is_complete, whitened_components
 from ledgerlens.sources.tables import table_path
 
 
@@ -75,3 +77,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 512 to 4096 words."""
     return packed_sequences(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding, in steps of 1/64, on the 32 axes along which embeddings differ most."""
+    vectors = _table(spark, folder, "embeddings").where(is_complete("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    return whitened_components(vectors.select("vec_id", steps.alias("vector")), 32)
