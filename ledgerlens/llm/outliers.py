@@ -80,43 +80,54 @@ def _measures() -> dict[str, Column]:
     return dict(zip(MEASURES, values, strict=True))
 
 
-def _squared_distance(df: DataFrame) -> DataFrame:
-    """Column ``d2`` from centres ``c*`` and covariances ``s*``, by Cholesky factors."""
-    n = len(MEASURES)
-    for j in range(n):
+def _factored(table: DataFrame) -> DataFrame:
+    """Cholesky factors ``l*`` of the covariances ``s*``, one row for each group."""
+    for j in range(len(MEASURES)):
         for k in range(j + 1):
             rest = reduce(lambda a, i: a - F.col(f"l{j}{i}") * F.col(f"l{k}{i}"), range(k), F.col(f"s{k}{j}"))
             factor = F.sqrt(F.greatest(rest, F.lit(FLOORS[j] ** 2 / 4))) if j == k else rest / F.col(f"l{k}{k}")
-            df = df.withColumn(f"l{j}{k}", factor)
+            table = table.withColumn(f"l{j}{k}", factor)
+    return table
+
+
+def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``rows`` with ``d2``, the squared distance from their group's centre ``c*`` under the factors ``l*``."""
+    n = len(MEASURES)
+    rows = rows.join(estimates, "__gk")
+    for j in range(n):
         off = reduce(lambda a, i: a - F.col(f"l{j}{i}") * F.col(f"z{i}"), range(j), F.col(f"m{j}") - F.col(f"c{j}"))
-        df = df.withColumn(f"z{j}", off / F.col(f"l{j}{j}"))
-    return df.withColumn("d2", reduce(lambda a, j: a + F.col(f"z{j}") ** 2, range(n), F.lit(0.0)))
+        rows = rows.withColumn(f"z{j}", off / F.col(f"l{j}{j}"))
+    return rows.withColumn("d2", reduce(lambda a, j: a + F.col(f"z{j}") ** 2, range(n), F.lit(0.0)))
 
 
 def robust_distances(df: DataFrame, groups: list[str], least_group: int = LEAST_GROUP) -> DataFrame:
     """``df`` with ``d2``, the squared robust distance of ``MEASURES`` within each group.
 
-    NULL where the group has fewer than ``least_group`` rows.
+    NULL where the group has fewer than ``least_group`` rows. Each step keeps a
+    small table of estimates, from which the next one takes its distances.
     """
-    columns = df.columns
-    attach = lambda rows, values: with_group_values(rows, groups, values, broadcast_below=BROADCAST_GROUPS)
-    rows = attach(df, {f"c{j}": F.percentile_approx(m, F.lit(0.5), F.lit(1000)) for j, m in enumerate(MEASURES)}
-                  | {"size": F.count("*")})
-    rows = rows.withColumn("d2", reduce(lambda a, j: a + ((F.col(f"m{j}") - F.col(f"c{j}")) / FLOORS[j]) ** 2,
-                                        range(len(MEASURES)), F.lit(0.0)))
+    pairs = [(j, k) for j in range(len(MEASURES)) for k in range(j + 1)]
+    kept = lambda table, *names: broadcast_if_small(table.select("__gk", *names), BROADCAST_GROUPS)
+    estimate = ["size", *(f"c{j}" for j in range(len(MEASURES))), *(f"l{j}{k}" for j, k in pairs)]
+    rows = df.withColumn("__gk", F.struct(*groups))
+    medians = rows.groupBy("__gk").agg(F.count("*").alias("size"), *(
+        F.percentile_approx(m, F.lit(0.5), F.lit(1000)).alias(f"c{j}") for j, m in enumerate(MEASURES)))
+    estimates = kept(medians.withColumns({f"l{j}{k}": F.lit(FLOORS[j] if j == k else 0.0) for j, k in pairs}), *estimate)
     # The core is half of the rows and as many more as keep its covariance defined; of very few rows, that is all.
     core = F.floor((F.col("size") + len(MEASURES) + 1) / 2)
     place = F.least(F.greatest(F.ceil(100 * core / F.col("size")) - 51, F.lit(0)), F.lit(len(CORES) - 1)).cast("int")
     for _ in range(STEPS):
-        rows = attach(rows.select(*columns, "size", "d2"),
-                      {"bounds": F.percentile_approx("d2", F.array(*map(F.lit, CORES)), F.lit(1000))})
-        rows = rows.withColumn("bound", F.get("bounds", place)).drop("bounds")
-        near = lambda m: F.when(F.col("d2") <= F.col("bound"), F.col(m))
-        moments = {f"c{j}": F.avg(near(m)) for j, m in enumerate(MEASURES)} | {
-            f"s{k}{j}": CORE_SPREAD * F.coalesce(F.covar_pop(near(MEASURES[k]), near(MEASURES[j])), F.lit(0.0))
-            + (FLOORS[j] ** 2 if j == k else 0.0) for j in range(len(MEASURES)) for k in range(j + 1)}
-        rows = _squared_distance(attach(rows, moments))
-    return rows.select(*columns, F.when(F.col("size") >= least_group, F.col("d2")).alias("d2"))
+        measured = _with_distance(rows, estimates).select("__gk", "size", "d2", *MEASURES)
+        bounds = measured.groupBy("__gk", "size").agg(
+            F.percentile_approx("d2", F.array(*map(F.lit, CORES)), F.lit(1000)).alias("bounds"))
+        near = measured.join(kept(bounds.withColumn("bound", F.get("bounds", place)), "bound"), "__gk").where("d2 <= bound")
+        moments = near.groupBy("__gk", "size").agg(
+            *(F.avg(m).alias(f"c{j}") for j, m in enumerate(MEASURES)),
+            *((CORE_SPREAD * F.coalesce(F.covar_pop(MEASURES[k], MEASURES[j]), F.lit(0.0))
+               + (FLOORS[j] ** 2 if j == k else 0.0)).alias(f"s{k}{j}") for j, k in pairs))
+        estimates = kept(_factored(moments), *estimate)
+    return _with_distance(rows, estimates).select(
+        *df.columns, F.when(F.col("size") >= least_group, F.col("d2")).alias("d2"))
 
 
 def _with_estimates(rows: DataFrame, groups: tuple[str, ...]) -> DataFrame:
