@@ -1,4 +1,4 @@
-"""Department headcount by month, from the versions of the employee dimension."""
+"""Department headcount by month and how long people stay, from the versions of the employee dimension."""
 
 from __future__ import annotations
 
@@ -76,3 +76,46 @@ SELECT month, dept AS department_name, sum(head) AS headcount, sum(joined) AS jo
        sum(base_rate) AS total_base_rate
 FROM moves GROUP BY ALL
 """
+
+
+def retention_curve(employees: DataFrame) -> DataFrame:
+    """The share of each department's people who stay longer than each tenure (Kaplan-Meier).
+
+    People still employed count among those at risk up to their present tenure.
+    """
+    last = F.lit(employees.agg(F.greatest(F.max("start_date"), F.max("end_date"))).first()[0]).cast("date")
+    latest = F.max(F.struct("start_date", "employee_key", F.lower(F.rtrim("department_name")).alias("department_name")))
+    people = employees.groupBy("employee_national_id").agg(
+        latest["department_name"].alias("department_name"), F.min("hire_date").alias("hired"),
+        F.max("end_date").alias("ended"), F.bool_and(F.col("end_date").isNotNull()).alias("left"))
+    until = F.when(F.col("left"), F.col("ended")).otherwise(last)
+    # At most one row for each department and day of tenure.
+    tenures = people.groupBy("department_name", F.greatest(F.date_diff(until, "hired"), F.lit(0)).alias("tenure_days")).agg(
+        F.count("*").alias("people"), F.count_if("left").alias("leavers"))
+    department = Window.partitionBy("department_name")
+    longer = department.orderBy(F.desc("tenure_days"))
+    at_risk = tenures.withColumn("at_risk", F.sum("people").over(longer)).where("leavers > 0")
+    survival = F.product(1 - F.col("leavers") / F.col("at_risk")).over(department.orderBy("tenure_days"))
+    return at_risk.select("department_name", "tenure_days", "at_risk", "leavers", survival.alias("survival"))
+
+
+def employee_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long employees stay in each department, those still employed taken into account."""
+    return retention_curve(read_table(spark, table_path(folder, "employees"), schema=EMPLOYEES))
+
+
+RETENTION_SQL = """
+WITH people AS (
+  SELECT employee_national_id, min(hire_date) AS hired, max(end_date) AS ended, bool_and(end_date IS NOT NULL) AS gone,
+         arg_max(struct_pack(d := lower(rtrim(department_name, ' '))), (start_date, employee_key)).d AS department_name
+  FROM employees GROUP BY employee_national_id),
+tenures AS (
+  SELECT department_name, gone, greatest(date_diff('day', hired, CASE WHEN gone THEN ended ELSE (
+    SELECT greatest(max(start_date), max(end_date)) FROM employees) END), 0) AS t FROM people),
+risk AS (
+  SELECT a.department_name, a.t, count(*) AS at_risk, count(*) FILTER (WHERE b.gone AND b.t = a.t) AS leavers
+  FROM (SELECT DISTINCT department_name, t FROM tenures WHERE gone) a
+  JOIN tenures b ON a.department_name IS NOT DISTINCT FROM b.department_name AND b.t >= a.t GROUP BY ALL)
+SELECT department_name, CAST(t AS INT) AS tenure_days, at_risk, leavers,
+  product(1 - leavers / at_risk) OVER (PARTITION BY department_name ORDER BY t) AS survival FROM risk
+"""
