@@ -81,11 +81,12 @@ def repeated_stretches(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     """
     units = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", "text").mapInArrow(_units, _UNIT)
     digest = ["low", "high"]
-    shared = units.groupBy(*digest).agg(F.count("*").alias("n")).where("n > 1").select(*digest)
-    repeated = stored(units.join(shared.hint("merge"), digest), "repeated-units")
+    # Tables of their own: joined with a stored side, a very common line is split over tasks.
+    shared = stored(units.groupBy(*digest).agg(F.count("*").alias("n")).where("n > 1").select(*digest), "shared-units")
+    repeated = stored(units.join(shared, digest), "repeated-units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key", "unit")
-    earliest = repeated.groupBy(*digest).agg(F.min(place).alias("kept"))
-    others = (repeated.join(earliest.hint("merge"), digest).where(place != F.col("kept"))
+    earliest = stored(repeated.groupBy(*digest).agg(F.min(place).alias("kept")), "kept-units")
+    others = (repeated.join(earliest, digest).where(place != F.col("kept"))
               .dropDuplicates(["doc_key", "unit", "units"]))
     # A repeated line comes right before its units, which are all repeated too.
     so_far = Window.partitionBy("doc_key").orderBy("unit", F.desc("units")).rowsBetween(Window.unboundedPreceding, 0)

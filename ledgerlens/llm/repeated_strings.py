@@ -11,10 +11,9 @@ times, so the work narrows down first:
 2. Anchors that occur once are done. Runs that are equal as a whole repeat as
    a whole. Only runs that share an anchor but differ remain: the edges of
    repeated passages.
-3. The suffixes of the remaining runs are ordered by deep-shallow sorting:
-   multikey quicksort down to a shallow depth, then blind tries, which look at
-   the bytes of a group only where it branches. Suffixes still together after
-   ``length`` bytes repeat.
+3. The suffixes of the remaining runs are sorted level by level, eight bytes at a
+   time and all groups at once. Below a shallow depth only groups that branch at
+   a level are sorted there. Suffixes still together after ``length`` bytes repeat.
 
 An anchor shared by very many different runs is split before step 3: runs are
 halved at the same distance from the anchor, and each half gets a longer anchor
@@ -117,7 +116,7 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray,
     """Which suffixes equal another one of their group over ``length`` bytes.
 
     ``data`` must run at least 8 bytes past the last suffix's ``length`` bytes.
-    Deep-shallow sorting, all groups at once: down to ``SHALLOW_BYTES`` every
+    All groups are sorted at once: down to ``SHALLOW_BYTES`` every
     group is sorted by its next 8 bytes; deeper, a group is compared with its
     first member and sorted only at the depth where it branches. A group of one
     leaves the sort at once.
@@ -215,9 +214,10 @@ def _digest(data: bytes) -> int:
 
 
 def _anchor_counts(runs: DataFrame) -> DataFrame:
-    return (runs.groupBy("anchor")
-            .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-            .where("n > 1").select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")))
+    """Anchors of several runs, as a table of its own: joined with it, a very common anchor is split over tasks."""
+    return stored(runs.groupBy("anchor")
+                  .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+                  .where("n > 1").select("anchor", "n", (F.col("low") == F.col("high")).alias("alike")), "anchor-counts")
 
 
 def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
@@ -231,7 +231,7 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
     if length < ANCHOR_BYTES:
         raise ValueError(f"length must be at least {ANCHOR_BYTES}")
     runs = texts.mapInArrow(partial(_all_runs, length=length), _RUN)
-    shared = stored(runs.join(_anchor_counts(runs).select("anchor", "alike").hint("merge"), "anchor"),
+    shared = stored(runs.join(_anchor_counts(runs).select("anchor", "alike"), "anchor"),
                     "shared-anchors")
     place = ["doc_key", "start", "windows"]
     found = [shared.where("alike").select(*place)]
@@ -248,7 +248,7 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
 
     width = 1 << (length - ANCHOR_BYTES).bit_length()  # no run is longer
     while True:
-        counted = edges.join(_anchor_counts(edges).hint("merge"), "anchor")
+        counted = edges.join(_anchor_counts(edges), "anchor")
         small = counted.where((F.col("n") <= GROUP_RUNS) & ~F.col("alike"))
         found.append(stored(
             small.select(*edges.columns).repartition("anchor").sortWithinPartitions("anchor")
