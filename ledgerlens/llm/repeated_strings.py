@@ -239,7 +239,7 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
     differing = shared.where("not alike")
     distinct = differing.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct(*place, "lead")).alias("at"))
-    copied = distinct.where("n > 1").select("anchor", "whole").hint("merge")
+    copied = stored(distinct.where("n > 1").select("anchor", "whole"), "copied-runs")
     found.append(differing.join(copied, ["anchor", "whole"]).select(*place))
     listed = distinct.groupBy(F.col("at.doc_key").alias("doc_key")).agg(F.collect_list(F.struct(
         "at.start", "at.windows", "at.lead", "anchor", "whole", (F.col("n") == 1).alias("single"))).alias("runs"))
@@ -261,9 +261,9 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
         width //= 2
         halves = stored(large.mapInArrow(partial(_halves, length=length, width=width), _TEXT_RUN), "run-halves")
         # Equal halves repeat as a whole; one of them goes on to stand for all.
-        copies = halves.groupBy("anchor", "whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_key", "start")).alias("first")).where("n > 1")
-        marked = halves.join(copies.hint("merge"), ["anchor", "whole"], "left")
+        copies = stored(halves.groupBy("anchor", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_key", "start")).alias("first")).where("n > 1"), "copied-halves")
+        marked = halves.join(copies, ["anchor", "whole"], "left")
         found.append(marked.where("n > 1 and single").select(*place))
         edges = stored(marked.where(F.col("n").isNull() | (F.col("first") == F.struct("doc_key", "start")))
                        .withColumn("single", F.col("single") & F.col("n").isNull()).select(*halves.columns),
