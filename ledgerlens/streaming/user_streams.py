@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.constraints import key_missing, over_length
+from ledgerlens.operators.timeparts import utc_date
 from ledgerlens.session import work_path
 from ledgerlens.sources import batch_load
 from ledgerlens.sources.schemas import USERS
@@ -260,3 +261,76 @@ def stream_user_constraint_monitor(spark: SparkSession, folder: str, job_folder:
     """Breach counts of the users constraints after streaming the whole feed."""
     return user_constraint_monitor_stream(spark, table_path(folder, "users"),
                                           job_folder or work_path(spark, "stream_user_constraints"))
+
+
+BURST_GAP_HOURS = 72
+_DAY_SCHEMA = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("user_id", T.LongType()), T.StructField("first_at", T.TimestampType()),
+    T.StructField("last_at", T.TimestampType()), T.StructField("sign_ups", T.LongType())])
+
+
+def _name_days(rows: DataFrame) -> DataFrame:
+    """Sign-ups summed up per name, UTC day and user id."""
+    return rows.groupBy("user_name", utc_date("received_at").alias("day"), "user_id").agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("sign_ups"))
+
+
+def name_bursts(days: DataFrame) -> DataFrame:
+    """Runs of sign-ups under one name with at least two user ids, from ``_name_days`` parts in any order.
+
+    Less than ``BURST_GAP_HOURS`` lie between a sign-up and the next of its
+    run. A name's sign-ups of one day always belong to one run, so runs are put
+    together from days, however many sign-ups these hold.
+    """
+    by_day = days.groupBy("user_name", "day").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("sign_ups").alias("sign_ups"),
+        F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    name = Window.partitionBy("user_name").orderBy("day")
+    gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(name))
+    begins = F.when(F.coalesce(gap >= BURST_GAP_HOURS * 3_600_000_000, F.lit(True)), F.col("first_at"))
+    placed = by_day.withColumn("started_at", F.last(begins, ignorenulls=True).over(name))
+    run = Window.partitionBy("user_name", "started_at")
+    # Most runs have one id only; the others' ids are counted from the parts.
+    shared = placed.withColumns({"low": F.min("low").over(run), "high": F.max("high").over(run)}).where("low < high")
+    ids = days.select("user_name", "day", "user_id").distinct().join(
+        shared.select("user_name", "day", "started_at"), ["user_name", "day"]).groupBy("user_name", "started_at").agg(
+        F.count_distinct("user_id").alias("user_ids"))
+    return (shared.groupBy("user_name", "started_at").agg(F.max("last_at").alias("ended_at"), F.sum("sign_ups").alias("sign_ups"))
+            .join(ids, ["user_name", "started_at"]).select("user_name", "started_at", "ended_at", "sign_ups", "user_ids"))
+
+
+def user_name_bursts_stream(spark: SparkSession, source: str, root: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bursts of sign-ups under one name, whatever the order in which the feed arrives.
+
+    The state store remembers which lines came already; each micro-batch adds
+    its new sign-ups per name, day and id to ``root/days``. Rows without a name
+    or time are left out.
+    """
+    fresh = (read_stream(spark, source, USERS, max_files_per_trigger)
+             .where(F.col("user_name").isNotNull() & F.col("received_at").isNotNull())
+             .select("user_name", "user_id", "received_at", "batch_id", "line_no").dropDuplicates(["batch_id", "line_no"]))
+    write = epoch_writer(f"{root}/days")
+    query = (fresh.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(lambda batch, epoch: write(_name_days(batch), epoch)).trigger(availableNow=True).start())
+    run_until_caught_up(query)
+    return name_bursts(read_epochs(spark, f"{root}/days", _DAY_SCHEMA))
+
+
+def stream_user_name_bursts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Names under which several users signed up in quick succession."""
+    return user_name_bursts_stream(spark, table_path(folder, "users"), job_folder or work_path(spark, "stream_name_bursts"))
+
+
+NAME_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (batch_id, line_no) * FROM users WHERE user_name IS NOT NULL AND received_at IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER w >= INTERVAL 72 HOUR, true) AS begins FROM r
+  WINDOW w AS (PARTITION BY user_name ORDER BY received_at)),
+runs AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_name ORDER BY received_at) AS run FROM marked)
+SELECT user_name, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS sign_ups,
+       count(DISTINCT user_id) AS user_ids
+FROM runs GROUP BY user_name, run HAVING count(DISTINCT user_id) > 1
+"""

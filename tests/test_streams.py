@@ -13,6 +13,7 @@ import os
 import shutil
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -87,6 +88,7 @@ USER_CASES = [
     (U.user_first_seen_stream, U.FIRST_ROW_PER_NAME_SQL),
     (U.user_duplicate_alerts_stream, U.NAME_REUSE_ALERTS_SQL),
     (U.user_constraint_monitor_stream, user_reports.USER_CONSTRAINT_BREACHES_SQL),
+    (U.user_name_bursts_stream, U.NAME_BURSTS_SQL),
 ]
 
 
@@ -157,3 +159,24 @@ def test_an_on_time_sale_counts_however_late_its_file(spark, tmp_path):
     days = S.daily_sales_late_rows_stream(spark, source, str(tmp_path / "job"), max_files_per_trigger=1).collect()
     assert {r.order_day.day: (r.on_time_sales, r.on_time_rows, r.late_rows) for r in days} == {
         1: (20, 2, 0), 5: (10, 1, 0), 20: (10, 1, 0)}
+
+
+def test_a_late_batch_joins_two_runs(spark, tmp_path):
+    """The sign-ups are made up; 72 hours without one end a run."""
+    start = dt.datetime(2024, 3, 1, 23, tzinfo=dt.UTC)
+    row = lambda line, hours, user: {"user_id": user, "user_name": "kim", "email": None, "batch_id": 1, "line_no": line,
+                                     "received_at": start + dt.timedelta(hours=hours)}
+    files = []
+    for k, rows in enumerate(([row(1, 0, 5), row(2, 100, 6)], [row(3, 172, 7), row(1, 0, 5)], [row(4, 50, None)])):
+        files.append(f"{tmp_path}/{k}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([
+            ("user_id", pa.int64()), ("user_name", pa.string()), ("email", pa.string()), ("batch_id", pa.int64()),
+            ("line_no", pa.int32()), ("received_at", pa.timestamp("us", "UTC"))])), files[-1])
+    source = tmp_path / "source"
+    source.mkdir()
+    counts = []
+    for file in files:
+        shutil.copy2(file, source)
+        got = U.user_name_bursts_stream(spark, str(source), str(tmp_path / "job")).collect()
+        counts.append([(r.sign_ups, r.user_ids) for r in got])
+    assert counts == [[], [], [(3, 2)]]
