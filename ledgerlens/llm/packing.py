@@ -2,16 +2,17 @@
 
 Best fit with variable capacity: the largest pieces go first, each into the
 open sequence that it fills best. When none has room, a sequence opens with the
-capacity that costs least, judged by the room that the pieces still to come
-could not fill. At the end every sequence shrinks to the smallest capacity that
+capacity that costs least: the share of it that would stay empty if the pieces
+still to come filled it, less those that other open sequences need. At the end every sequence shrinks to the smallest capacity that
 holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,24 +28,45 @@ _SEQUENCE = ("sequence_id string, capacity long, length long, doc_ids array<long
              "lengths array<long>, text string")
 
 
+def _padding(free: int, lengths: Sequence[int], left: int, total: Sequence[int]) -> int:
+    """What stays of ``free`` words when the first ``left`` of the rising ``lengths`` fill it, largest first."""
+    while free and left:
+        if total[left] <= free:
+            return free - total[left]
+        left = bisect_right(lengths, free, 0, left)
+        if left:
+            left -= 1
+            free -= lengths[left]
+    return free
+
+
 def pack(lengths: Sequence[int], capacities: Sequence[int]) -> list[tuple[int, list[int]]]:
     """Sequences as (capacity, indices of their pieces). No length exceeds the largest capacity."""
     sizes = sorted(capacities)
-    rest = sum(lengths)
+    order = sorted(range(len(lengths)), key=lambda k: (lengths[k], -k))
+    rising = [lengths[k] for k in order]
+    total = [0, *accumulate(rising)]
     bins: list[tuple[int, list[int]]] = []
     room: list[tuple[int, int]] = []  # free words and index of each open sequence, in order
-    for k in sorted(range(len(lengths)), key=lambda k: (-lengths[k], k)):
-        length = lengths[k]
-        rest -= length
+    open_room = 0
+    for left in reversed(range(len(order))):
+        k, length = order[left], rising[left]
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, b = room.pop(at)
             bins[b][1].append(k)
         else:
-            # Room beyond what is still to come is padding for sure; else a larger sequence leaves more choice.
-            capacity = min((c for c in sizes if c >= length), key=lambda c: (max(0, c - length - rest), -c))
+            spare = total[left] - open_room  # words to come that open sequences can't take
+
+            def cost(capacity: int, length: int = length, left: int = left, spare: int = spare) -> tuple[float, int]:
+                free = capacity - length
+                # Of equal costs, a larger sequence leaves more choice.
+                return max(_padding(free, rising, left, total), free - spare) / capacity, -capacity
+            capacity = min((c for c in sizes if c >= length), key=cost)
             free, b = capacity, len(bins)
             bins.append((capacity, [k]))
+            open_room += capacity
+        open_room -= length
         insort(room, (free - length, b))
     return [(next(c for c in sizes if c >= sum(lengths[k] for k in own)), own) for _, own in bins]
 
@@ -100,7 +122,7 @@ def packed_sequences(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, se
     pieces = docs.select("doc_id", "text").mapInArrow(partial(_pieces, most=most), _PIECE)
     blocks = max(1, -(-docs.count() // BLOCK))
     full = pieces.where(F.col("length") == most).select(
-        F.concat_ws("-", F.lit("full"), "doc_id", "start").alias("sequence_id"), F.lit(most).cast("long").alias("capacity"),
+        F.concat_ws("-", F.lit("full"), F.monotonically_increasing_id()).alias("sequence_id"), F.lit(most).cast("long").alias("capacity"),
         "length", *(F.array(c).alias(n) for c, n in (("doc_id", "doc_ids"), ("start", "starts"), ("length", "lengths"))),
         "text")
     spread = F.pmod(F.xxhash64("doc_id", "start", "text"), F.lit(blocks))
