@@ -107,13 +107,17 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     .groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     queries = usable.where(is_query).withColumn("cutoff", F.lit(float("-inf")))
     query_parts, parts = (max(1, -(-df.count() // n)) for df, n in ((queries, QUERY_BLOCK), (usable, CANDIDATE_BLOCK)))
-    # Each block of candidates goes to every block of queries: the whole comparison, in blocks.
+    # Candidates are stored once; each block of the fewer queries goes to all of them.
     others = stored(_blocks(usable.withColumn("cutoff", F.lit(0.0)), parts).select(
-        "width", F.explode(F.sequence(*(F.lit(k).cast("long") for k in (0, query_parts - 1)))).alias("part"),
-        F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors")), "candidate-blocks")
+        "width", "part", F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors")), "candidate-blocks")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+
+    def compare(queries: DataFrame, work: Callable[..., Iterator[tuple]], names: list[str], schema: str) -> DataFrame:
+        # A merge join keeps the rows of its right side that share a key in memory: one block.
+        sent = _blocks(queries, query_parts).withColumn("part", everywhere)
+        return sent.join(others.hint("merge"), ["width", "part"]).mapInArrow(
+            partial(_per_pair, work=work, names=names, k=k), schema)
 
-    compare = lambda queries, work, names, schema: others.join(
-        _blocks(queries, query_parts), ["width", "part"]).mapInArrow(partial(_per_pair, work=work, names=names, k=k), schema)
     reports = compare(queries, _best_scores, ["query_id", "score"], "query_id long, score double")
     cutoffs = _ranked(reports, k, F.desc("score")).where(F.col("rank") == k).select(
         F.col("query_id").alias("vec_id"), F.col("score").alias("safe"))
