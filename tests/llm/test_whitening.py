@@ -18,6 +18,9 @@ MATRICES = {
     "identity": np.eye(48),
     "one": np.array([[4.0]]),
     "zero": np.zeros((5, 5)),
+    # The more vectors, the closer the variances of directions without structure.
+    "two above a dense rest": TURN @ np.diag([60.0, 50, *(30 + 1e-3 * np.arange(46))]) @ TURN.T,
+    "two above an equal rest": TURN @ np.diag([60.0, 50, *(30 + 1e-7 * np.arange(46))]) @ TURN.T,
 }
 
 
