@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.fuzzy import email_parts, skeleton, with_deletion_variants
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.groups import broadcast_if_small
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import USERS, read_table, table_path
 
 SHARED_KEYS_BROADCAST = 1_000_000
@@ -63,8 +64,21 @@ FROM reach GROUP BY u
 """
 
 
+def _near_keys(people: DataFrame, equal: list[str], near: str) -> DataFrame:
+    """Keys that rows share when their ``equal`` columns are equal and ``near`` is near-equal.
+
+    Only values of ``equal`` that occur with several values of ``near`` can link
+    different texts, so only their rows get a key for each deletion.
+    """
+    keyed = people.select("user_id", near, F.xxhash64(*equal).alias("same"))
+    text = F.xxhash64(near)
+    several = keyed.groupBy("same").agg((F.min(text) != F.max(text)).alias("several")).where("several").select("same")
+    close = keyed.join(broadcast_if_small(several, SHARED_KEYS_BROADCAST), "same", "left_semi")
+    return with_deletion_variants(close, near, "v").select("user_id", F.xxhash64(F.lit(near), "same", "v").alias("key"))
+
+
 def fuzzy_keys(users: DataFrame) -> DataFrame:
-    """Matching keys per user id.
+    """Matching keys per user id; a key may come more than once.
 
     Two ids match when their email skeletons (local part without dots,
     separators and +tag, plus the domain) are equal, or when one of name
@@ -75,21 +89,19 @@ def fuzzy_keys(users: DataFrame) -> DataFrame:
     rows = (users.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
             .select("user_id", skeleton("user_name").alias("name"), local.alias("local"),
                     domain.alias("domain"))
-            .where((F.length("local") > 0) & F.col("domain").isNotNull())
-            .distinct())
+            .where((F.length("local") > 0) & F.col("domain").isNotNull()))
+    checkpoint_root(users.sparkSession)
+    rows = rows.checkpoint(eager=True)  # read by several steps
     exact = rows.select("user_id", F.xxhash64(F.lit("e"), "local", "domain").alias("key"))
     named = rows.where(F.col("name").isNotNull() & (F.length("name") > 0))
-    near_email = (with_deletion_variants(named, "local", "v")
-                  .select("user_id", F.xxhash64(F.lit("m"), "name", "v", "domain").alias("key")))
-    near_name = (with_deletion_variants(named, "name", "v")
-                 .select("user_id", F.xxhash64(F.lit("n"), "v", "local", "domain").alias("key")))
-    return exact.unionByName(near_email).unionByName(near_name).distinct()
+    return (exact.unionByName(_near_keys(named, ["name", "domain"], "local"))
+            .unionByName(_near_keys(named, ["local", "domain"], "name")))
 
 
 def fuzzy_duplicates(users: DataFrame) -> DataFrame:
-    ids = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    clusters = _clusters(ids, _star_links(fuzzy_keys(users)))
-    return clusters.where(F.col("cluster_size") > 1).select(
+    """Groups of two or more matching ids; ids that match no other take no part in the search for groups."""
+    links = _star_links(fuzzy_keys(users))
+    return _clusters(links.select(F.col("node").alias("user_id")).distinct(), links).select(
         "user_id", F.col("cluster_id").alias("person_id"),
         F.col("cluster_size").alias("person_ids"))
 

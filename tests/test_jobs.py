@@ -271,6 +271,26 @@ def test_fuzzy_matches_pairwise_rule(spark):
     assert 5 not in got and 9 not in got and 12 not in got
 
 
+def test_fuzzy_keys_stay_few_for_unrelated_sign_ups(spark):
+    # Made-up sign-ups; only the last two share a name.
+    rows = [(k, f"user{k * 7919}", f"person{k * 7919}@mail.example") for k in range(100)]
+    rows += [(200, "carl", "carl1@mail.example"), (201, "carl", "carl2@mail.example")]
+    df = spark.createDataFrame(rows, "user_id long, user_name string, email string")
+    deletions = 2 * (len("carl1") + 1)
+    assert identity_reports.fuzzy_keys(df).count() == len(rows) + deletions
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_fuzzy_groups_do_not_depend_on_how_shared_keys_are_joined(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(identity_reports, "SHARED_KEYS_BROADCAST", broadcast)
+    # Made-up sign-ups.
+    rows = [(1, "carl", "carl1@mail.example"), (2, "carl", "carl2@mail.example"), (3, "dana", "dana@x.example"),
+            (4, "dora", "dana@x.example"), (5, None, "dana@x.example"), (6, "carl", "c@mail.example")]
+    df = spark.createDataFrame(rows, "user_id long, user_name string, email string")
+    got = {tuple(r) for r in identity_reports.fuzzy_duplicates(df).collect()}
+    assert got == {(1, 1, 2), (2, 1, 2), (3, 3, 3), (4, 3, 3), (5, 3, 3)}
+
+
 def test_fuzzy_on_tables_is_consistent(spark, odd):
     users = pq.read_table(f"{odd}/users.parquet").to_pandas()
     rows = list(zip([None if pd.isna(v) else int(v) for v in users["user_id"]],
