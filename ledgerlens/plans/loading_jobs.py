@@ -8,6 +8,8 @@ session's checkpoint directory.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ledgerlens.sources.tables import read_table, table_path
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 # Catalogues up to this many products are broadcast to the sale rows.
 PRODUCT_BROADCAST_ROWS = 1_000_000
+SALE_ROW_BYTES = 200  # a sale row in memory, about
 # Declared limits of the buyers table, in code points with trailing spaces ignored.
 BUYER_TEXT_LIMITS = {"first_name": 50, "last_name": 50, "email_address": 50, "address_line1": 120}
 
@@ -193,6 +196,30 @@ def check_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).select(*sales.columns, "reason")
 
 
+def _task_rows(spark: SparkSession) -> int:
+    """Sale rows that fill one task at the session's advisory partition size."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", size).groups()
+    return max(1, int(number) * 1024 ** " kmgt".index(unit or " ") // SALE_ROW_BYTES)
+
+
+def distinct_by_month(sales: DataFrame) -> DataFrame:
+    """Distinct rows with their ``order_month``, each month dealt over as many tasks as its size calls for.
+
+    Equal rows fall into the same part of the same month, so the one shuffle that
+    gathers the parts also serves to find copies.
+    """
+    task_rows = _task_rows(sales.sparkSession)
+    dated = sales.withColumn("order_month", utc_month("order_date"))
+    sizes = dated.groupBy(F.col("order_month").alias("__month")).agg(
+        F.ceil(F.count(F.lit(1)) / task_rows).alias("__parts"))
+    sized = dated.join(F.broadcast(sizes), F.col("order_month").eqNullSafe(F.col("__month")))
+    part = F.pmod(F.xxhash64(*sales.columns), F.col("__parts")).alias("__part")
+    return (sized.select(*dated.columns, part)
+            .repartition(sales.count() // task_rows + 1, "order_month", "__part")
+            .distinct().drop("__part"))
+
+
 def import_sales(spark: SparkSession, sales: DataFrame, products: DataFrame,
                  root: str) -> DataFrame:
     """Write valid distinct rows to the fact table by order month; quarantine the rest.
@@ -202,11 +229,8 @@ def import_sales(spark: SparkSession, sales: DataFrame, products: DataFrame,
     after a stop leaves each valid row written once. A month is written by as
     many tasks as its size calls for. Returns the quarantine.
     """
-    checkpoint_root(spark)
-    checked = check_sales(sales, products).checkpoint(eager=True)
-    (checked.where(F.col("reason").isNull()).drop("reason").distinct()
-     .withColumn("order_month", utc_month("order_date"))
-     .hint("rebalance", F.col("order_month"))
+    checked = check_sales(sales, products)
+    (distinct_by_month(checked.where(F.col("reason").isNull()).drop("reason"))
      .write.mode("overwrite").partitionBy("order_month").parquet(f"{root}/fact"))
     (checked.where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{root}/quarantine"))

@@ -17,12 +17,12 @@ SUMMARY = "table_name string, input_rows long, repeated_rows long, rejected_rows
 
 def _load_users(spark: SparkSession, feed: DataFrame, root: str) -> tuple[DataFrame, tuple[int, ...]]:
     table, decisions = run_user_batch_load(spark, feed, root)
-    lines = feed.dropDuplicates(["batch_id", "line_no"])
     broken = ("primary_key", "not_null", "max_length")
     reasons = F.array_compact(F.array(*[
         F.when(F.col(f"{rule}_violations") > 0, F.lit(rule)) for rule in broken]))
     rejected = decisions.where("not accepted").select("batch_id", F.concat_ws(", ", reasons).alias("reason"))
-    lines.join(rejected, "batch_id").write.mode("overwrite").parquet(f"{root}/rejected")
+    refused = feed.join(rejected, "batch_id").dropDuplicates(["batch_id", "line_no"])
+    refused.write.mode("overwrite").parquet(f"{root}/rejected")
     loaded = spark.table(table)
     return loaded, (feed.count(), feed.select("batch_id", "line_no").distinct().count(),
                     spark.read.parquet(f"{root}/rejected").count(), loaded.count())

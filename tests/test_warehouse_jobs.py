@@ -66,6 +66,15 @@ def test_the_profile_counts_empty_text_and_skips_trailing_spaces(spark):
     assert (r.null_count, r.distinct_values, r.min_value, r.max_value, r.max_length) == (1, 2, "", "ab  ", 2)
 
 
+def test_copies_are_found_in_the_shuffle_that_gathers_months(spark):
+    rows = [(k % 50, dt.datetime(2024, k % 5 + 1, 5) if k % 5 else None) for k in range(150)]
+    out = loading_jobs.distinct_by_month(spark.createDataFrame(rows, "line int, order_date timestamp"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # One for the rows, one for the number of rows of each month.
+    assert plan.count("- Exchange ") == 2
+    assert sorted(r.line for r in out.collect()) == list(range(50))
+
+
 def test_a_large_month_is_written_by_several_tasks(spark, sf001, tmp_path):
     sales = read_sales(spark, sf001).withColumn("order_date", F.lit(dt.datetime(2024, 5, 5)))
     small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
