@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from ledgerlens.llm import near_duplicates as module
 from ledgerlens.llm.near_duplicates import differences, near_duplicates, without_near_duplicates
 
 
@@ -79,6 +80,40 @@ def test_linked_sets_far_from_a_pivot_meet_in_their_differences(percent):
     assert met or percent == 100
 
 
+def test_common_differences_come_last_in_their_order():
+    pivot, member = np.arange(100, dtype=np.uint64), np.arange(20, 120, dtype=np.uint64)
+    common = np.array([110, 3, 500, 7], np.uint64)
+    _, seeks, offers = differences(member, pivot, 85, common)
+    rare = [x for x in [*range(20), *range(100, 120)] if x not in common]
+    order = [*rare, 110, 3, 7]
+    assert seeks.tolist() == order[: len(seeks)] and offers.tolist() == order[: len(offers)]
+    assert len(seeks) < len(order)
+
+
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+def test_a_large_group_of_edited_copies_makes_few_pairs(spark, monkeypatch, words, percent):
+    rng = random.Random(3)
+    base, texts = [f"w{rng.randint(0, 90)}" for _ in range(150)], []
+    for _ in range(600):
+        text = list(base)
+        for _ in range(rng.randint(1, 12)):
+            text[rng.randrange(150)] = f"w{rng.randint(0, 90)}"
+        texts.append(" ".join(text))
+    pairs = []
+
+    def counted(df, name, stored=module.stored):
+        df = stored(df, name)
+        if name in ("first-pairs", "other-pairs"):
+            pairs.append(df.count())
+        return df
+
+    monkeypatch.setattr(module, "stored", counted)
+    rows = [*enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words, percent)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected(rows, words, percent))
+    assert len(pairs) == 2 and sum(pairs) < 15 * len(rows), pairs
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame(
         [(4, "a b c d e f", 1), (2, "A b c d e f", 2), (3, "other words", 3), (3, "other words", 3),
