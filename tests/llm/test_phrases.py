@@ -64,6 +64,26 @@ def test_matches_a_plain_count(spark, monkeypatch, small_memory):
     assert got == sorted(plainly(rows, 25, 8)) and len(got) > 40
 
 
+def test_rare_pairs_of_frequent_words_are_not_written(spark, monkeypatch):
+    rng = random.Random(8)
+    pieces = ["new york city"] * 800 + ["deep sea"] * 300 + ["old sea"] * 299
+    pieces += [" ".join(f"w{rng.randrange(40)}" for _ in range(100)) for _ in range(400)]
+    rng.shuffle(pieces)
+    rows = [("en", ". ".join(pieces[i: i + 9])) for i in range(0, len(pieces), 9)]
+    written, stored = {}, module.stored
+
+    def counting(df, name):
+        result = stored(df, name)
+        written[name] = result.count()
+        return result
+
+    monkeypatch.setattr(module, "stored", counting)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = [tuple(r) for r in collocations(docs, least=300).collect()]
+    assert sorted(got) == sorted(plainly(rows, 2000, 300)) and {r[2] for r in got} == {"new york city", "deep sea"}
+    assert written["sorted-runs"] < 100
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
