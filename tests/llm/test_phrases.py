@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,33 @@ def test_rare_pairs_of_frequent_words_are_not_written(spark, monkeypatch):
     assert written["sorted-runs"] < 100
 
 
+def test_rare_words_are_not_written(spark, monkeypatch):
+    monkeypatch.setattr(module, "HELD_WORDS", 1)
+    rows = [("en" if i % 2 else None, f"Deep sea x{i} y{i}, z{i}") for i in range(2000)]
+    written, stored = {}, module.stored
+
+    def counting(df, name):
+        result = stored(df, name)
+        written[name] = result.count()
+        return result
+
+    monkeypatch.setattr(module, "stored", counting)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = [tuple(r) for r in collocations(docs).collect()]
+    assert sorted(got) == sorted(plainly(rows, 2000, 100)) and {r[2] for r in got} == {"deep sea"}
+    assert max(written.values()) < 100
+
+
+def test_texts_of_rare_words_only_are_passed_over(spark):
+    rows = [("en", "deep sea")] * 8 + [("en", "a few rare words"), ("en", "deep"), ("en", "...")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        got = [tuple(r) for r in collocations(spark.createDataFrame(rows, "lang string, text string"), least=8).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == plainly(rows, 2000, 8) and len(got) == 1
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
@@ -108,3 +136,17 @@ def test_the_trie_counts_exactly_while_it_bursts_and_spills(monkeypatch):
         for row, n in zip(rows.tolist(), counts.tolist(), strict=True):
             got[tuple(row)] += n
     assert got == expected
+
+
+def test_the_trie_holds_no_more_rows_than_it_counts():
+    rows = np.full((5000, 5), 1 << 60, np.uint64)
+    rows[0] = 1 << 40
+    trie = BurstTrie()
+    tracemalloc.start()
+    try:
+        for _ in range(200):
+            trie.add(rows, np.ones(len(rows), np.int64))
+        size = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert trie.held < 2 * module.BURST and size < 5_000_000
